@@ -236,3 +236,17 @@ INVERTED_INDEX_LATEST_SQL = INVERTED_INDEX_SQL.replace("FROM text_lines", f"FROM
 SUM_BY_KEY_SQL = f"""
 SELECT word, CAST(sum(n) AS BIGINT) AS n FROM ({WORD_COUNT_PER_COLLECTION_SQL}) GROUP BY word
 """
+
+WORD_COUNT_LINES_SQL = f"SELECT word || chr(9) || CAST(n AS VARCHAR) AS line FROM ({WORD_COUNT_SQL})"
+
+SORTED_WORD_COUNT_LINES_SQL = f"""
+SELECT row_number() OVER (ORDER BY word) AS pos, word || chr(9) || CAST(n AS VARCHAR) AS line
+FROM ({WORD_COUNT_SQL})
+"""
+
+HOURLY_WORD_COUNT_SQL = """
+SELECT date_trunc('hour', written_at) AS window_start, word, count(*) AS n
+FROM (SELECT written_at, unnest(regexp_extract_all(lower(line), '[^ \\t\\n\\r\\f]+')) AS word
+      FROM text_lines WHERE written_at IS NOT NULL AND line IS NOT NULL)
+GROUP BY window_start, word
+"""

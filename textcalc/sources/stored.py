@@ -85,11 +85,33 @@ class StoredTable(_CommitLog):
         return self.spark.read.parquet(self.folder_path(done[-1]))
 
 
+_COMPACTED = "compacted-"
+
+
 class BatchLog(_CommitLog):
-    """A table made of committed deltas, one per run or stream batch."""
+    """A table made of committed deltas, one per run or stream batch.
 
-    def read(self) -> DataFrame | None:
+    ``read`` returns the rows of the newest compaction and every delta
+    committed after it; the caller merges them (sum, max, latest...).
+    ``compact`` commits such a merged result so later reads start from it.
+    """
+
+    def live_commits(self) -> list[Commit]:
         done = self.commits()
-        if not done:
+        start = 0
+        for i, c in enumerate(done):
+            if c.run.startswith(_COMPACTED):
+                start = i
+        return done[start:]
+
+    def read(self) -> DataFrame | None:
+        live = self.live_commits()
+        if not live:
             return None
-        return self.spark.read.parquet(*[self.folder_path(c) for c in done])
+        return self.spark.read.parquet(*[self.folder_path(c) for c in live])
+
+    def compact(self, merged: DataFrame) -> None:
+        """Commit ``merged`` (the merge of ``read()``) as the new starting point."""
+        live = self.live_commits()
+        if len(live) > 1:
+            self.commit(merged, f"{_COMPACTED}{live[-1].seq}")
