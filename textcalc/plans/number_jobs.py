@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textcalc.operators import numeric
+from textcalc.operators import numeric, sketches
 from textcalc.sources.tables import read_table
 
 
@@ -90,6 +90,21 @@ def max_number_per_file(spark: SparkSession, folder: str) -> DataFrame:
     return numeric.max_per_file(_valid(spark, folder))
 
 
+QUANTILE_PROBABILITIES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
+
+
+def approx_distinct_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: estimated number of distinct values over valid rows (HyperLogLog)."""
+    values = numeric.valid_values(_valid(spark, folder))
+    return sketches.approx_distinct(values, "value", "distinct_values")
+
+
+def approx_number_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """(p, value) for fixed probabilities, within 0.01% rank error."""
+    values = numeric.valid_values(_valid(spark, folder))
+    return sketches.approx_quantiles(values, "value", QUANTILE_PROBABILITIES)
+
+
 # Token and validity rules in DuckDB: tokens as in the text jobs; a token is
 # valid when it is a signed ASCII digit run whose value fits 32 bits.
 _TOKENS_SQL = "regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')"

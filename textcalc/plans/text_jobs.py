@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textcalc.functions.text import lowercase
-from textcalc.operators import counting, dedup, index, ordering
+from textcalc.operators import counting, dedup, index, ordering, search, sketches
 from textcalc.sources.tables import read_table
 
 TOP_WORDS = 20
@@ -250,3 +250,65 @@ FROM (SELECT written_at, unnest(regexp_extract_all(lower(line), '[^ \\t\\n\\r\\f
       FROM text_lines WHERE written_at IS NOT NULL AND line IS NOT NULL)
 GROUP BY window_start, word
 """
+
+
+# --- estimates --------------------------------------------------------------------
+
+
+def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: estimated number of distinct lower-cased words (HyperLogLog)."""
+    words = counting.explode_tokens(_lines(spark, folder), out="word", lower=True)
+    return sketches.approx_distinct(words, "word", "distinct_words")
+
+
+def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """(word, n_est): the twenty most frequent words from one bounded-memory pass."""
+    words = counting.explode_tokens(_lines(spark, folder), out="word", lower=True)
+    return sketches.heavy_hitters(words, "word", TOP_WORDS)
+
+
+def approx_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """(term, df_est): estimated number of documents holding each case-kept term."""
+    terms = counting.explode_tokens(_lines(spark, folder), out="term", keep=["doc_path"])
+    return sketches.approx_distinct_by(terms, "term", "doc_path", "df_est")
+
+
+# --- search -------------------------------------------------------------------------
+
+
+def search_all_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten best documents per query holding all of its terms, by summed term counts."""
+    return search.search_all_terms(read_table(spark, folder, "term_queries"), _lines(spark, folder))
+
+
+def search_any_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten best documents per query holding any of its terms, more matches first."""
+    return search.search_any_terms(read_table(spark, folder, "term_queries"), _lines(spark, folder))
+
+
+_QUERY_MATCHES_SQL = f"""
+WITH qt AS (
+  SELECT query_id, term, len(terms) AS n_terms
+  FROM (SELECT query_id, list_distinct(regexp_extract_all(query_text, '[^ \\t\\n\\r\\f]+')) AS terms
+        FROM term_queries WHERE query_text IS NOT NULL),
+       unnest(terms) AS u(term)
+  WHERE len(terms) > 0),
+tf AS ({TERM_FREQUENCIES_SQL})
+SELECT query_id, doc_id AS doc_path, count(*) AS matched, CAST(sum(tf) AS BIGINT) AS score, any_value(n_terms) AS n_terms
+FROM qt JOIN tf USING (term)
+GROUP BY query_id, doc_id
+"""
+
+SEARCH_ALL_TERMS_SQL = f"""
+SELECT query_id, CAST(rank AS INTEGER) AS rank, doc_path, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_path) AS rank
+  FROM ({_QUERY_MATCHES_SQL}) WHERE matched = n_terms)
+WHERE rank <= 10
+"""
+
+SEARCH_ANY_TERMS_SQL = f"""
+SELECT query_id, CAST(rank AS INTEGER) AS rank, doc_path, CAST(matched AS INTEGER) AS matched, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY matched DESC, score DESC, doc_path) AS rank
+  FROM ({_QUERY_MATCHES_SQL}))
+WHERE rank <= 10
+"""
