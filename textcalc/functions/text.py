@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Token delimiters: space, tab, line feed, carriage return and form feed.
 # Vertical tab, no-break space and ideographic space are not delimiters.
 DELIMITER_CLASS = "[ \\t\\n\\r\\f]"
-_DELIMITER_RUN = DELIMITER_CLASS + "+"
+_TOKEN_RUN = "[^ \\t\\n\\r\\f]+"
 
 
 def _col(c: Column | str) -> Column:
@@ -18,12 +18,11 @@ def _col(c: Column | str) -> Column:
 def tokens(text: Column | str) -> Column:
     """Array of the maximal runs of non-delimiter characters of ``text``.
 
-    Splitting on delimiter runs leaves an empty string only before a leading
-    or after a trailing delimiter; ``array_remove`` drops those, so no empty
-    token is ever produced. A null text gives a null array, which ``explode``
-    turns into no rows. Both functions are code-generated.
+    Matching token runs (rather than splitting on delimiter runs) never
+    yields an empty token, even for leading or trailing delimiters. A null
+    text gives a null array, which ``explode`` turns into no rows.
     """
-    return F.array_remove(F.split(_col(text), _DELIMITER_RUN), "")
+    return F.regexp_extract_all(_col(text), F.lit(_TOKEN_RUN), 0)
 
 
 def lowercase(text: Column | str) -> Column:

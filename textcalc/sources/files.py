@@ -40,16 +40,15 @@ def read_corpus(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def list_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """(doc_id, size) for every file the text reader reads, empty files included.
+    """(doc_id) for every file the text reader reads, empty files included.
 
-    The binary-file source lists the same files with the same hidden-name
-    rules; its content column is not selected, so no bytes are read.
+    The scan itself drops zero-length files, so the list comes from the
+    reader's file index, which Spark builds on the driver for planning
+    anyway; only the file names are turned into a DataFrame.
     """
-    paths = [path] if isinstance(path, str) else list(path)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-    return files.select(
-        file_doc_id(F.col("_metadata.file_path")).alias("doc_id"), F.col("length").alias("size")
-    )
+    uris = _text(spark, path).inputFiles()
+    listed = spark.createDataFrame([(u,) for u in uris], "uri string")
+    return listed.select(file_doc_id(F.col("uri")).alias("doc_id"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -10,8 +10,18 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``folder/name.parquet``; filters and projections reach the scan."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read ``folder/name.parquet``; filters and projections reach the scan.
+
+    A table stored as a few large row groups can give fewer scan splits than
+    the cluster has cores, leaving the token-heavy work that follows on a few
+    tasks. Only then are the rows spread round-robin over the default
+    parallelism; a large table already has enough splits and is not shuffled.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
