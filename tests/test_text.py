@@ -28,7 +28,7 @@ def counts(df):
         (["Red fox red", "FOX, red"], [("fox", 1), ("fox,", 1), ("red", 3)]),
         (["  x\ty\fx  ", "", None], [("x", 2), ("y", 1)]),
         (["x\x0by x\xa0y x\u3000y"], [("x\x0by", 1), ("x\xa0y", 1), ("x\u3000y", 1)]),
-        (["Été ÉTÉ ДОМ дом"], [("дом", 2), ("été", 2)]),
+        (["Été ÉTÉ ДОМ дом"], [("été", 2), ("дом", 2)]),
         (["a\r\nb\rc\nd"], [("a", 1), ("b", 1), ("c", 1), ("d", 1)]),
         ([], []),
     ],

@@ -41,7 +41,8 @@ def parse_integers_strict(df: DataFrame, line: str = "line", id_col: str = "line
 
 def strict_values(df: DataFrame, line: str = "line") -> DataFrame:
     """(value) for every token of non-null lines; a malformed token fails the job."""
-    return df.select(int_tokens_or_fail(F.explode(tokens(F.col(line)))).alias("value"))
+    toks = df.select(F.explode(tokens(F.col(line))).alias("token"))
+    return toks.select(int_tokens_or_fail("token").alias("value"))
 
 
 def strict_line_max(df: DataFrame, line: str = "line") -> DataFrame:
