@@ -132,3 +132,22 @@ def test_load_corpus_table_twice_keeps_each_line_once(spark, scratch):
     got = file_jobs.load_corpus_table(spark, src, table).collect()
     assert sorted((r.doc_id.rsplit("/", 1)[-1], r.line_no, r.line) for r in got) == [
         ("a.txt", 1, "x"), ("a.txt", 2, "y"), ("b.txt", 1, "z")]
+
+
+def test_cli_usage_error_exits_with_status_2():
+    import subprocess
+    import sys
+
+    for argv in (["word-count", "only-one"], ["word-count", "a", "b", "c"], ["no-such-job", "a", "b"]):
+        repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        done = subprocess.run([sys.executable, "-m", "textcalc.cli", *argv], capture_output=True, cwd=repo)
+        assert done.returncode == 2
+
+
+def test_cli_reports_failure(spark, scratch):
+    from textcalc import cli
+
+    src = os.path.join(scratch, "nums")
+    put(src, "n.txt", b"1 x\n")
+    status = cli.main(["max-number", src, os.path.join(scratch, "out")])
+    assert status == 1
