@@ -91,3 +91,23 @@ def test_max_per_file_and_frequencies(spark):
     freq = {r.value: r.n for r in numeric.number_frequencies(numeric.valid_values(valid)).collect()}
     assert freq == {1: 1, 5: 1, -3: 1, -1: 1, -2: 1}
     assert numeric.global_max(numeric.line_maxima(valid.where(F.lit(False)))).count() == 0
+
+
+def test_validated_tables_hold_every_row_once(spark, scratch):
+    import os
+
+    from textcalc.plans import number_jobs
+
+    rows = [(1, "f", 1, "1 2"), (2, "f", 2, None), (3, "g", 1, "x 3"), (4, "g", 2, ""), (5, "g", 3, "-4")]
+    df = spark.createDataFrame(rows, "line_id long, file_path string, line_no long, line string")
+    df.write.parquet(os.path.join(scratch, "tables", "number_lines.parquet"))
+    out = os.path.join(scratch, "validated")
+    quarantine = number_jobs.validate_number_lines(spark, os.path.join(scratch, "tables"), out)
+    assert sorted((r.line_id, r.bad_token) for r in quarantine.collect()) == [(2, None), (3, "x")]
+    valid = spark.read.parquet(os.path.join(out, "status=valid"))
+    assert sorted(r.line_id for r in valid.collect()) == [1, 4, 5]
+    result = number_jobs.max_number_valid(spark, os.path.join(scratch, "tables"), os.path.join(scratch, "max"))
+    assert [tuple(r) for r in result.collect()] == [("max", 2)]
+    assert [r.value for r in spark.read.text(os.path.join(scratch, "max", "max")).collect()] == ["max\t2"]
+    ranks = number_jobs.sort_numbers_valid(spark, os.path.join(scratch, "tables"), os.path.join(scratch, "sort"))
+    assert [tuple(r) for r in ranks.collect()] == [(1, -4), (2, 1), (3, 2)]

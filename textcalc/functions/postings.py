@@ -20,10 +20,10 @@ def render_postings(postings: Column) -> Column:
 def postings_string(doc_id: str, tf: str) -> Column:
     """Aggregate rendering ``doc:tf;`` per row, ordered by document id.
 
-    ``listagg ... WITHIN GROUP`` orders by the document id itself, not by the
-    rendered entry: ids may contain ':' which would sort differently.
+    Each row is rendered before the shuffle and carried with its document id;
+    the list is sorted by the id itself, not by the rendered entry, because
+    ids may contain ':' which would sort differently.
     """
-    return F.expr(
-        f"listagg(concat({doc_id}, ':', cast({tf} as string), ';'), '') "
-        f"WITHIN GROUP (ORDER BY {doc_id})"
-    )
+    entry = F.concat(F.col(doc_id), F.lit(":"), F.col(tf).cast("string"), F.lit(";"))
+    ordered = F.sort_array(F.collect_list(F.struct(F.col(doc_id).alias("_id"), entry.alias("_entry"))))
+    return F.array_join(ordered.getField("_entry"), "")

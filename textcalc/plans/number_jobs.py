@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textcalc.operators import numeric, sketches
+from textcalc.sources import sinks
 from textcalc.sources.tables import read_table
+from textcalc.sources.workspace import new_job_folder, path_exists
 
 
 def _numbers(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,10 +48,40 @@ def sort_numbers(spark: SparkSession, folder: str) -> DataFrame:
 # --- validating jobs ------------------------------------------------------------------
 
 
-def validate_number_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine rows: (line_id, file_path, line_no, line, bad_token)."""
-    _, invalid = numeric.split_valid_lines(_numbers(spark, folder))
-    return invalid.select("line_id", "file_path", "line_no", "line", "bad_token")
+def write_validated(spark: SparkSession, folder: str, output: str) -> tuple[str, str]:
+    """Write ``number_lines`` split into a valid table and a quarantine table.
+
+    One pass: rows are labelled and written partitioned by status, so every
+    input row lands in exactly one of ``output/status=valid`` (rows unchanged)
+    and ``output/status=quarantined`` (rows plus their first bad token).
+    Returns the two table paths.
+    """
+    numeric.label_lines(_numbers(spark, folder)).write.partitionBy("status").parquet(output)
+    return f"{output}/status=valid", f"{output}/status=quarantined"
+
+
+def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    if path_exists(spark, path):
+        return spark.read.schema(like.schema).parquet(path)
+    return spark.createDataFrame([], like.schema)
+
+
+def _validated(spark: SparkSession, folder: str, output: str | None) -> tuple[DataFrame, DataFrame]:
+    output = output or new_job_folder(spark, "validated-number-lines")
+    valid_path, quarantine_path = write_validated(spark, folder, output)
+    columns = _numbers(spark, folder)
+    valid = _read_or_empty(spark, valid_path, columns.withColumn("bad_token", F.lit(None).cast("string")))
+    quarantine = _read_or_empty(spark, quarantine_path, columns.withColumn("bad_token", F.lit(None).cast("string")))
+    return valid.drop("bad_token"), quarantine
+
+
+def validate_number_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the valid and quarantine tables; return the quarantine rows.
+
+    Columns: (line_id, file_path, line_no, line, bad_token).
+    """
+    _, quarantine = _validated(spark, folder, output)
+    return quarantine.select("line_id", "file_path", "line_no", "line", "bad_token")
 
 
 def line_max(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,13 +103,25 @@ def rank_distinct(spark: SparkSession, folder: str) -> DataFrame:
     return numeric.rank_distinct(numeric.valid_values(_valid(spark, folder)))
 
 
-def sort_numbers_valid(spark: SparkSession, folder: str) -> DataFrame:
-    """``rank_distinct`` with rows in ascending rank."""
-    return numeric.sorted_ranks(numeric.valid_values(_valid(spark, folder)))
-
-
-def max_number_valid(spark: SparkSession, folder: str) -> DataFrame:
-    return global_max(spark, folder)
+def sort_numbers_valid(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Quarantine invalid rows, then write ranked distinct values as ordered
+    ``rank<TAB>value`` lines; return them read back in ascending rank."""
+    output = (output or new_job_folder(spark, "sort-numbers-valid")).rstrip("/")
+    valid, _ = _validated(spark, folder, f"{output}/validated")
+    ranked = numeric.rank_distinct(numeric.valid_values(valid))
+    sinks.write_sorted_pairs(ranked, "rank", "value", f"{output}/ranks")
+    pairs = sinks.read_pairs(spark, f"{output}/ranks", "rank", "value")
+    return pairs.select(F.col("rank").cast("bigint").alias("rank"), F.col("value").cast("int").alias("value")).orderBy("rank")
+
+
+def max_number_valid(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Quarantine invalid rows, then write ``max<TAB>value`` over the valid ones."""
+    output = (output or new_job_folder(spark, "max-number-valid")).rstrip("/")
+    valid, _ = _validated(spark, folder, f"{output}/validated")
+    result = numeric.global_max(numeric.line_maxima(valid))
+    sinks.write_pairs(result, "label", "max_value", f"{output}/max")
+    pairs = sinks.read_pairs(spark, f"{output}/max", "label", "max_value")
+    return pairs.select("label", F.col("max_value").cast("int").alias("max_value"))
 
 
 def number_frequencies(spark: SparkSession, folder: str) -> DataFrame:
