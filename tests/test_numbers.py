@@ -111,3 +111,33 @@ def test_validated_tables_hold_every_row_once(spark, scratch):
     assert [r.value for r in spark.read.text(os.path.join(scratch, "max", "max")).collect()] == ["max\t2"]
     ranks = number_jobs.sort_numbers_valid(spark, os.path.join(scratch, "tables"), os.path.join(scratch, "sort"))
     assert [tuple(r) for r in ranks.collect()] == [(1, -4), (2, 1), (3, 2)]
+
+
+def _python_line_valid(line):
+    import re
+
+    if line is None:
+        return False
+    for t in re.findall(r"[^ \t\n\r\f]+", line):
+        if not re.fullmatch(r"[+-]?[0-9]+", t) or not (-(2**31) <= int(t) <= 2**31 - 1):
+            return False
+    return True
+
+
+def test_line_check_agrees_with_token_rule(spark):
+    import random
+
+    from textcalc.functions.numbers import is_int_line
+
+    pieces = ["0", "-0", "+7", "007", "2147483647", "2147483648", "-2147483648", "-2147483649",
+              "0000000000002147483647", "99999999999999999999", "9223372036854775808", "1.5", "1e3",
+              "0x1F", "1_000", "−7", "７", "+", "-", "NaN", "12a", "\x0b5", "5 "]
+    seps = [" ", "\t", "  ", "\f", "\r\n", "\x0b"]
+    rnd = random.Random(11)
+    lines = [None, "", "   "]
+    for _ in range(400):
+        parts = [rnd.choice(pieces) for _ in range(rnd.randint(1, 5))]
+        lines.append(rnd.choice(["", " "]) + "".join(p + rnd.choice(seps) for p in parts))
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i long, line string")
+    got = {r.i: r.ok for r in df.select("i", is_int_line("line").alias("ok")).collect()}
+    assert got == {i: _python_line_valid(x) for i, x in enumerate(lines)}

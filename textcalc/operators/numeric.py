@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from textcalc.functions.numbers import (
     first_bad_token,
     int_tokens_or_fail,
+    is_int_line,
     line_max,
     line_values,
 )
@@ -48,59 +49,46 @@ def strict_values(df: DataFrame, line: str = "line") -> DataFrame:
 def strict_line_max(df: DataFrame, line: str = "line") -> DataFrame:
     """(line_max) per non-null line, from 0; a malformed token fails the job."""
     lines = df.where(F.col(line).isNotNull())
-    bad = first_bad_token(F.col(line))
-    checked = F.when(bad.isNull(), line_max(line_values(line))).otherwise(_fail_on(bad).cast("int"))
+    bad = F.coalesce(first_bad_token(F.col(line)), F.lit(""))
+    checked = F.when(is_int_line(line), line_max(line_values(line))).otherwise(_fail_on(bad).cast("int"))
     return lines.select(checked.alias("line_max"))
 
 
-VALUES = "values"
-
-
 def split_valid_lines(df: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
-    """(valid rows plus their parsed ``values``, invalid rows plus ``bad_token``).
+    """(valid rows unchanged, invalid rows plus ``bad_token``).
 
     A row is valid when its line is not null and every token is a valid 32-bit
     integer; blank lines are valid. A null line is invalid with a null
     ``bad_token``. Every input row lands in exactly one of the two outputs.
-    Each line is parsed once: the valid side keeps the parsed array for the
-    jobs that follow, and only the (rare) invalid rows look for their first
-    bad token.
     """
-    parsed = df.withColumn(VALUES, line_values(F.col(line)))
-    is_valid = F.col(line).isNotNull() & F.forall(VALUES, lambda v: v.isNotNull())
-    valid = parsed.where(is_valid)
-    invalid = (
-        parsed.where(~is_valid)
-        .drop(VALUES)
-        .withColumn("bad_token", first_bad_token(F.col(line)))
-    )
+    ok = is_int_line(line)
+    valid = df.where(ok)
+    invalid = df.where(~ok).withColumn("bad_token", first_bad_token(F.col(line)))
     return valid, invalid
 
 
 def label_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """All rows plus ``bad_token`` and ``status`` ('valid' or 'quarantined').
 
-    One expression pass over each line; writing the result partitioned by
-    ``status`` puts every row in exactly one of the two tables.
+    Writing the result partitioned by ``status`` puts every row in exactly one
+    of the two tables. The bad token is looked for only on invalid lines.
     """
-    bad = first_bad_token(F.col(line))
-    labelled = df.withColumn("bad_token", bad)
-    ok = F.col(line).isNotNull() & F.col("bad_token").isNull()
-    return labelled.withColumn("status", F.when(ok, F.lit("valid")).otherwise(F.lit("quarantined")))
-
-
-def _values_of(valid: DataFrame, line: str) -> F.Column:
-    return F.col(VALUES) if VALUES in valid.columns else line_values(line)
+    ok = is_int_line(line)
+    return df.select(
+        "*",
+        F.when(~ok, first_bad_token(F.col(line))).alias("bad_token"),
+        F.when(ok, F.lit("valid")).otherwise(F.lit("quarantined")).alias("status"),
+    )
 
 
 def valid_values(valid: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
     """(keep..., value) for every token of already validated lines."""
-    return valid.select(*(keep or []), F.explode(_values_of(valid, line)).alias("value"))
+    return valid.select(*(keep or []), F.explode(line_values(line)).alias("value"))
 
 
 def line_maxima(valid: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
     """(keep..., max_value): per-line maximum from 0 of validated lines."""
-    return valid.select(*(keep or []), line_max(_values_of(valid, line)).alias("max_value"))
+    return valid.select(*(keep or []), line_max(line_values(line)).alias("max_value"))
 
 
 def global_max(line_max_df: DataFrame, value: str = "max_value", label: str = "max") -> DataFrame:

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textcalc.functions.numbers import first_bad_token, line_max, line_values
+from textcalc.functions.numbers import first_bad_token, is_int_line, line_max, line_values
 from textcalc.functions.text import tokens
 from textcalc.operators import counting, index, numeric
 from textcalc.sources import files, sinks
@@ -38,7 +38,8 @@ def check_integer_lines(lines: DataFrame, line: str = "line") -> None:
     Only the first offending token is fetched, so this is one scan with an
     early stop, not a collection of the data.
     """
-    bad = lines.select(first_bad_token(F.col(line)).alias("bad")).where(F.col("bad").isNotNull()).first()
+    text = F.col(line)
+    bad = lines.where(text.isNotNull() & ~is_int_line(text)).select(first_bad_token(text).alias("bad")).first()
     if bad is not None:
         raise MalformedIntegerError(f"malformed integer token: {bad['bad']!r}")
 
