@@ -1,8 +1,8 @@
 """Bounded-memory estimates: distinct counts, heavy hitters and quantiles.
 
-* Distinct counts use HyperLogLog (``approx_count_distinct``) or, per group,
-  DataSketches HLL (``hll_sketch_agg``), whose sparse modes keep rare groups
-  tiny and exact-ish while frequent ones use a fixed-size sketch.
+* Distinct counts use DataSketches HLL (``hll_sketch_agg``), globally or per
+  group; its sparse modes keep rare groups tiny and nearly exact while
+  frequent ones use a fixed-size sketch.
 * Heavy hitters use Misra-Gries summaries: each task keeps at most
   ``counters`` counters over its partition, whatever the skew, and the
   summaries are merged by summing. Counts are underestimated by at most
@@ -19,9 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, column: str, out: str, rsd: float = 0.005) -> DataFrame:
-    """One row: an HLL estimate of the distinct values of ``column``."""
-    return df.agg(F.approx_count_distinct(column, rsd).cast("bigint").alias(out))
+def approx_distinct(df: DataFrame, column: str, out: str, lg_k: int = 16) -> DataFrame:
+    """One row: a DataSketches HLL estimate of the distinct values of ``column``.
+
+    ``lg_k = 16`` gives a relative standard error of about 0.4%. The sketch is
+    one binary buffer per task; Spark's built-in ``approx_count_distinct`` at
+    that precision keeps thousands of separate buffer fields, which makes its
+    generated code very large and slow.
+    """
+    sketch = F.hll_sketch_agg(F.col(column), lg_k)
+    return df.agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias(out))
 
 
 def approx_distinct_by(df: DataFrame, key: str, column: str, out: str, lg_k: int = 14) -> DataFrame:
