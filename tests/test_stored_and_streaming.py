@@ -113,3 +113,19 @@ def test_streaming_numbers_quarantine_and_rank(spark, scratch):
     assert quarantined == [1, 2, 5]
     ranks = [tuple(r) for r in stream_jobs.streaming_sort_numbers(spark, scratch, max_files_per_trigger=1).collect()]
     assert ranks == [(1, -7), (2, 1), (3, 2), (4, 9)]
+
+
+def test_merge_counts_compacts_and_keeps_totals(spark, scratch):
+    table = os.path.join(scratch, "counts")
+    expected = Counter()
+    for run in range(7):
+        rows = [(f"w{(run + i) % 4}", i + 1) for i in range(3)]
+        expected.update({w: n for w, n in rows})
+        delta = spark.createDataFrame(rows, "word string, n long").groupBy("word").sum("n").withColumnRenamed("sum(n)", "n")
+        result = stored_jobs.merge_counts(spark, table, delta, ["word"], "n", f"run-{run}", compact_every=2)
+    assert {r.word: r.n for r in result.collect()} == dict(expected)
+    log = BatchLog(spark, table)
+    assert len(log.live_commits()) <= 3
+    # Re-running a committed run changes nothing.
+    again = stored_jobs.merge_counts(spark, table, delta, ["word"], "n", "run-6", compact_every=2)
+    assert {r.word: r.n for r in again.collect()} == dict(expected)

@@ -2,8 +2,12 @@
 
 Stored tables (see ``textcalc.sources.stored``) take one commit per run; a
 run id that is already committed is skipped, so repeating a finished run
-changes nothing. When no location is given, a job uses a new folder in the
-cluster's shared work area.
+changes nothing. Merged tables are delta logs: a run writes only its own
+delta, readers merge the live deltas (summing counts, or keeping the latest
+delivery of a line), and once more than ``COMPACT_EVERY`` deltas are live
+the merged result is committed as a compaction. A run therefore costs the
+size of its input, not of the whole table. When no location is given, a job
+uses a new folder in the cluster's shared work area.
 """
 
 from __future__ import annotations
@@ -15,11 +19,12 @@ from pyspark.sql import functions as F
 
 from textcalc.operators import counting, dedup
 from textcalc.sources import sinks
-from textcalc.sources.stored import StoredTable
+from textcalc.sources.stored import BatchLog
 from textcalc.sources.tables import read_table
 from textcalc.sources.workspace import new_job_folder
 
 INCREMENT_CUTOFF = dt.datetime(2026, 4, 1)
+COMPACT_EVERY = 8
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,15 +57,31 @@ def write_sorted_pairs(spark: SparkSession, folder: str, output: str | None = No
 # --- upserts and incremental merges ------------------------------------------------------------
 
 
-def upsert_latest_lines(spark: SparkSession, table: str, rows: DataFrame, run: str) -> DataFrame:
-    """Merge delivered lines into the keyed table: the latest delivery of each line wins."""
-    stored = StoredTable(spark, table)
-    current = stored.read()
-    merged = rows.select(*dedup.LINE_COLUMNS)
-    if current is not None:
-        merged = current.unionByName(merged)
-    stored.commit(dedup.latest_lines(merged), run)
-    return stored.read()
+def read_latest_lines(log: BatchLog) -> DataFrame | None:
+    rows = log.read()
+    return None if rows is None else dedup.latest_lines(rows)
+
+
+def read_summed(log: BatchLog, keys: list[str], value: str) -> DataFrame | None:
+    rows = log.read()
+    return None if rows is None else counting.sum_by_key(rows, keys, value, value)
+
+
+def _maybe_compact(log: BatchLog, merged: DataFrame, compact_every: int) -> None:
+    if len(log.live_commits()) > compact_every:
+        log.compact(merged)
+
+
+def upsert_latest_lines(spark: SparkSession, table: str, rows: DataFrame, run: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Merge delivered lines into the keyed table: the latest delivery of each line wins.
+
+    The run commits its own winners per (doc_path, line_no); reading keeps
+    the latest over all runs, so merging the same rows again changes nothing.
+    """
+    log = BatchLog(spark, table)
+    log.commit(dedup.latest_lines(rows.select(*dedup.LINE_COLUMNS)), run)
+    _maybe_compact(log, read_latest_lines(log), compact_every)
+    return read_latest_lines(log)
 
 
 def latest_document_lines(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
@@ -69,15 +90,20 @@ def latest_document_lines(spark: SparkSession, folder: str, table: str | None =
     return upsert_latest_lines(spark, table, _lines(spark, folder), run="text_lines")
 
 
-def merge_counts(spark: SparkSession, table: str, delta: DataFrame, keys: list[str], value: str, run: str) -> DataFrame:
+def merge_counts(
+    spark: SparkSession,
+    table: str,
+    delta: DataFrame,
+    keys: list[str],
+    value: str,
+    run: str,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
     """Add ``delta`` counts into the stored table: existing keys add up, new keys insert."""
-    stored = StoredTable(spark, table)
-    if stored.has_run(run):
-        return stored.read()
-    current = stored.read()
-    merged = delta if current is None else counting.sum_by_key(current.unionByName(delta), keys, value, value)
-    stored.commit(merged, run)
-    return stored.read()
+    log = BatchLog(spark, table)
+    log.commit(delta, run)
+    _maybe_compact(log, read_summed(log, keys, value), compact_every)
+    return read_summed(log, keys, value)
 
 
 def _increments(lines: DataFrame, cutoff: dt.datetime) -> list[tuple[str, DataFrame]]:

@@ -5,7 +5,8 @@ micro-batch's partial result into a stored delta log (see ``runner``). The
 final result merges the deltas: counts add up, maxima take the maximum,
 distinct values union, and document lines keep their latest delivery. That
 result does not depend on how the stream was cut into batches, or on stops
-and restarts.
+and restarts. Once more than ``COMPACT_EVERY`` deltas are live, the merged
+result is committed as a compaction so reads stay cheap.
 
 ``folder`` is where the tables live; ``work`` is a folder for the job's
 checkpoint and stored tables (a new one in the shared work area by default),
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from textcalc.functions.numbers import line_max, line_values
 from textcalc.functions.text import lowercase, tokens
 from textcalc.operators import counting, dedup, index, numeric
+from textcalc.plans.stored_jobs import COMPACT_EVERY, read_latest_lines, read_summed
 from textcalc.sources.stored import BatchLog
 from textcalc.sources.tables import read_table_stream
 from textcalc.sources.workspace import new_job_folder
@@ -49,17 +51,12 @@ def _counts_job(
     log = BatchLog(spark, f"{work}/table")
     run_stream(stream, f"{work}/checkpoint", _delta_sink(log, partial), stop_after_batches)
     merged = read_summed(log, keys, value)
-    if stop_after_batches is None and merged is not None:
+    if merged is not None and len(log.live_commits()) > COMPACT_EVERY:
         log.compact(merged)
         merged = read_summed(log, keys, value)
     return merged
 
 
-def read_summed(log: BatchLog, keys: list[str], value: str) -> DataFrame | None:
-    rows = log.read()
-    return None if rows is None else counting.sum_by_key(rows, keys, value, value)
-
-
 def _text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
     return read_table_stream(spark, folder, "text_lines", max_files_per_trigger)
 
@@ -148,11 +145,13 @@ def streaming_document_upsert(
     log = BatchLog(spark, f"{work}/table")
     stream = _text_stream(spark, folder, max_files_per_trigger)
     run_stream(stream, f"{work}/checkpoint", _delta_sink(log, dedup.latest_lines))
-    rows = log.read()
-    if rows is None:
+    current = read_latest_lines(log)
+    if current is None:
         return spark.createDataFrame([], stream.select(*dedup.LINE_COLUMNS).schema)
-    log.compact(dedup.latest_lines(rows))
-    return dedup.latest_lines(log.read())
+    if len(log.live_commits()) > COMPACT_EVERY:
+        log.compact(current)
+        current = read_latest_lines(log)
+    return current
 
 
 def _number_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -209,8 +208,10 @@ def streaming_sort_numbers(
     rows = results.read()
     if rows is None:
         return spark.createDataFrame([], "rank bigint, value int")
-    results.compact(numeric.distinct_values(rows))
-    return numeric.sorted_ranks(results.read())
+    if len(results.live_commits()) > COMPACT_EVERY:
+        results.compact(numeric.distinct_values(rows))
+        rows = results.read()
+    return numeric.sorted_ranks(rows)
 
 
 def quarantined_lines(spark: SparkSession, work: str) -> DataFrame | None:

@@ -4,8 +4,8 @@ Each micro-batch's partial result is committed to a ``BatchLog`` under the
 id of its batch. Spark's checkpoint replays an unfinished batch with the same
 input after a stop or failure, and a batch id that is already committed is
 skipped, so every input row lands in the result exactly once. Readers merge
-the deltas; the merged result is committed back as a compaction at the end of
-each run, so reads stay cheap however many batches there were.
+the deltas; the merged result is committed back as a compaction once enough
+deltas pile up, so reads stay cheap however many batches there were.
 
 No per-key state is held by Spark itself: the deltas are the state. Late rows
 therefore never need to be dropped, and no watermark bounds what is counted.
