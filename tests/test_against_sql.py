@@ -16,6 +16,7 @@ CASES = [
     (tj.lowercase_lines, tj.LOWERCASE_SQL),
     (tj.term_frequencies, tj.TERM_FREQUENCIES_SQL),
     (tj.inverted_index, tj.INVERTED_INDEX_SQL),
+    (tj.posting_lists, tj.POSTING_LISTS_SQL),
     (tj.format_postings, tj.FORMAT_POSTINGS_SQL),
     (tj.word_count_per_collection, tj.WORD_COUNT_PER_COLLECTION_SQL),
     (tj.sum_by_key, tj.SUM_BY_KEY_SQL),

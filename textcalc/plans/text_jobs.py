@@ -312,3 +312,8 @@ SELECT query_id, CAST(rank AS INTEGER) AS rank, doc_path, CAST(matched AS INTEGE
   FROM ({_QUERY_MATCHES_SQL}))
 WHERE rank <= 10
 """
+
+POSTING_LISTS_SQL = f"""
+SELECT term, list(struct_pack(doc_id := doc_id, tf := tf) ORDER BY doc_id) AS postings
+FROM ({TERM_FREQUENCIES_SQL}) GROUP BY term
+"""
