@@ -8,6 +8,7 @@ result. Each job returns its written output read back, parsed into columns.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from textcalc.functions.numbers import first_bad_token, is_int_line, line_max, l
 from textcalc.functions.text import tokens
 from textcalc.operators import counting, index, numeric
 from textcalc.sources import files, sinks
-from textcalc.sources.stored import StoredTable
+from textcalc.sources.stored import BatchLog
 from textcalc.sources.workspace import path_exists
 
 REPLACEMENT_CHAR = "�"
@@ -84,20 +85,38 @@ def decode_report(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def load_corpus_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+def load_corpus_table(spark: SparkSession, path: str, table: str, compact_every: int = 8) -> DataFrame:
     """Load files into the stored table ``table`` of (doc_id, line_no, line).
 
-    A load replaces every row of the documents it reads and keeps the others,
-    so loading the same folder twice leaves each line there once.
+    Each load commits only its own rows, stamped with the load time; the
+    current table keeps, for every document, the rows of its latest load. So
+    loading the same folder again replaces those documents' rows and leaves
+    each line there once, and a load costs the size of what it reads, not of
+    the whole table.
     """
-    loaded = files.read_numbered_lines(spark, path)
-    stored = StoredTable(spark, table)
-    current = stored.read()
-    if current is not None:
-        kept = current.join(loaded.select("doc_id").distinct(), "doc_id", "left_anti")
-        loaded = kept.unionByName(loaded)
-    stored.commit(loaded, run=f"load-{uuid.uuid4().hex}")
-    return stored.read()
+    loaded = files.read_numbered_lines(spark, path).withColumn("_loaded_at", F.lit(time.time_ns()))
+    log = BatchLog(spark, table)
+    log.commit(loaded, run=f"load-{uuid.uuid4().hex}")
+    current = current_corpus_rows(log)
+    if len(log.live_commits()) > compact_every:
+        log.compact(current.withColumn("_loaded_at", F.lit(time.time_ns())))
+        current = current_corpus_rows(log)
+    return current
+
+
+def current_corpus_rows(log: BatchLog) -> DataFrame:
+    """Rows of each document's latest load.
+
+    The latest load time per document is a small aggregate (partial on the
+    map side), joined back, so a very large document is never gathered.
+    """
+    rows = log.read()
+    latest = rows.groupBy("doc_id").agg(F.max("_loaded_at").alias("_latest"))
+    return (
+        rows.join(latest, "doc_id")
+        .where(F.col("_loaded_at") == F.col("_latest"))
+        .select("doc_id", "line_no", "line")
+    )
 
 
 # --- jobs that write key<TAB>value lines ----------------------------------------------
