@@ -26,6 +26,7 @@ CASES = [
     (tj.order_by_count_desc, tj.ORDER_BY_COUNT_DESC_SQL),
     (tj.top_words, tj.TOP_WORDS_SQL),
     (tj.rank_words_by_count, tj.RANK_WORDS_BY_COUNT_SQL),
+    (tj.top_words_per_collection, tj.TOP_WORDS_PER_COLLECTION_SQL),
     (tj.distinct_deliveries, tj.DISTINCT_DELIVERIES_SQL),
     (tj.word_count_latest, tj.WORD_COUNT_LATEST_SQL),
     (tj.inverted_index_latest, tj.INVERTED_INDEX_LATEST_SQL),

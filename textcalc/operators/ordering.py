@@ -45,3 +45,15 @@ def rank_by_count(counts: DataFrame, key: str = "word", count: str = "n") -> Dat
     """
     ranks = dense_rank_values(counts.select(F.col(count).alias("v")).distinct(), "v", descending=True)
     return counts.join(ranks.withColumnRenamed("v", count), count).select(key, count, "rank")
+
+
+def top_by_count_per_group(counts: DataFrame, group: str, k: int, key: str = "word", count: str = "n") -> DataFrame:
+    """(group, pos, word, n): the ``k`` most frequent keys of every group.
+
+    The row-number filter becomes a per-partition top-k before the shuffle
+    (Spark's window group limit), so a group with very many keys never sends
+    more than ``k`` rows per task.
+    """
+    w = Window.partitionBy(group).orderBy(F.col(count).desc(), F.col(key).asc())
+    ranked = counts.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k)
+    return ranked.select(group, F.col("pos").cast("int").alias("pos"), key, count)

@@ -190,6 +190,15 @@ FROM ({WORD_COUNT_SQL}) ORDER BY n DESC, word LIMIT {TOP_WORDS}
 """
 
 
+TOP_WORDS_PER_COLLECTION = 10
+
+
+def top_words_per_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """(collection, pos, word, n): the ten most frequent words of each collection."""
+    counts = counting.word_count_per_collection(_lines(spark, folder))
+    return ordering.top_by_count_per_group(counts, "collection", TOP_WORDS_PER_COLLECTION)
+
+
 def rank_words_by_count(spark: SparkSession, folder: str) -> DataFrame:
     """(word, n, rank): dense rank of the count, largest first."""
     return ordering.rank_by_count(word_count(spark, folder))
@@ -317,3 +326,10 @@ POSTING_LISTS_SQL = f"""
 SELECT term, list(struct_pack(doc_id := doc_id, tf := tf) ORDER BY doc_id) AS postings
 FROM ({TERM_FREQUENCIES_SQL}) GROUP BY term
 """
+
+TOP_WORDS_PER_COLLECTION_SQL = f"""
+SELECT collection, CAST(pos AS INTEGER) AS pos, word, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY collection ORDER BY n DESC, word) AS pos
+  FROM ({WORD_COUNT_PER_COLLECTION_SQL}))
+WHERE pos <= {TOP_WORDS_PER_COLLECTION}
+"""
