@@ -42,3 +42,37 @@ def test_tokenize_positions(spark, lines):
     got = sorted((r.line_id, r.pos, r.token) for r in counting.tokenize(df).collect())
     expected = sorted((i, p + 1, t) for i, x in enumerate(lines) for p, t in enumerate(TOKEN.findall(x or "")))
     assert got == expected
+
+
+def test_cross_job_laws_on_tables(spark):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import data_dir
+    from textcalc.plans import number_jobs, text_jobs
+
+    folder = data_dir("sf0.01")
+    tokens = text_jobs.tokenize(spark, folder).count()
+    assert text_jobs.word_count(spark, folder).agg(F.sum("n")).first()[0] == tokens
+    assert text_jobs.term_frequencies(spark, folder).agg(F.sum("tf")).first()[0] == tokens
+    df = text_jobs.document_frequency(spark, folder)
+    assert df.where((F.col("df") < 1) | (F.col("df") > F.col("n"))).count() == 0
+    ranks = [r.rank for r in number_jobs.rank_distinct(spark, folder).collect()]
+    assert sorted(ranks) == list(range(1, len(ranks) + 1))
+    last = number_jobs.rank_distinct(spark, folder).orderBy(F.col("rank").desc()).first()["value"]
+    assert number_jobs.global_max(spark, folder).first()["max_value"] == max(0, last)
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from tests.conftest import data_dir
+    from textcalc.plans import text_jobs
+
+    folder = data_dir("sf0.01")
+    before = {tuple(r) for r in text_jobs.order_by_count_desc(spark, folder).collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        after = {tuple(r) for r in text_jobs.order_by_count_desc(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert before == after
