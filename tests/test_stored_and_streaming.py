@@ -129,3 +129,24 @@ def test_merge_counts_compacts_and_keeps_totals(spark, scratch):
     # Re-running a committed run changes nothing.
     again = stored_jobs.merge_counts(spark, table, delta, ["word"], "n", "run-6", compact_every=2)
     assert {r.word: r.n for r in again.collect()} == dict(expected)
+
+
+def test_windowed_counts_with_watermark_match_when_lateness_is_covered(spark, scratch):
+    write_table_files(spark, scratch, "text_lines", line_rows(), 4)
+    exact = {tuple(r) for r in stream_jobs.streaming_windowed_word_count(spark, scratch, max_files_per_trigger=1).collect()}
+    bounded = stream_jobs.streaming_windowed_word_count(
+        spark, scratch, os.path.join(scratch, "wm"), max_files_per_trigger=1, allowed_lateness="3650 days"
+    )
+    assert {tuple(r) for r in bounded.collect()} == exact
+
+
+def test_watermarked_windows_ignore_the_session_time_zone(spark, scratch):
+    write_table_files(spark, scratch, "text_lines", line_rows(), 2)
+    exact = {tuple(r) for r in stream_jobs.streaming_windowed_word_count(spark, scratch).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        bounded = stream_jobs.streaming_windowed_word_count(spark, scratch, allowed_lateness="3650 days").collect()
+        got = {tuple(r) for r in bounded}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == exact

@@ -103,17 +103,52 @@ def _windowed_partial(batch: DataFrame) -> DataFrame:
 
 
 def streaming_windowed_word_count(
-    spark: SparkSession, folder: str, work: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    work: str | None = None,
+    max_files_per_trigger: int | None = None,
+    allowed_lateness: str | None = None,
 ) -> DataFrame:
-    """(window_start, word, n) per hour of writing time; late rows always count.
+    """(window_start, word, n) per hour of writing time.
+
+    Windows are tumbling hours of ``written_at``. By default every row counts,
+    however late: each batch's window counts are committed as deltas, so a row
+    arriving days late simply adds to its old window.
 
-    Windows are tumbling hours of ``written_at``. Because each batch's window
-    counts are committed as deltas, a row arriving days late simply adds to
-    its old window; there is no watermark after which rows are dropped.
+    With ``allowed_lateness`` (for example ``"30 days"``) the job instead uses
+    Spark's event-time watermark and stateful window aggregation. State for
+    windows older than the watermark is dropped, which bounds state on an
+    endless stream, and rows arriving later than that are not counted.
     """
     work = _work(spark, work, "stream-windowed")
     stream = _text_stream(spark, folder, max_files_per_trigger)
-    return _counts_job(spark, stream, work, _windowed_partial, ["window_start", "word"], "n")
+    if allowed_lateness is None:
+        return _counts_job(spark, stream, work, _windowed_partial, ["window_start", "word"], "n")
+
+    # Watermarks need instants: read the stored UTC wall time as the instant it
+    # names, whatever the session time zone, and turn window starts back.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    rows = stream.where(F.col("written_at").isNotNull() & F.col("line").isNotNull()).withColumn(
+        "_event_time", F.from_utc_timestamp(F.col("written_at").cast("timestamp"), zone)
+    )
+    words = rows.withWatermark("_event_time", allowed_lateness).select(
+        F.window("_event_time", "1 hour").alias("window"),
+        F.explode(tokens(lowercase("line"))).alias("word"),
+    )
+    totals = words.groupBy("window", "word").agg(F.count(F.lit(1)).alias("n"))
+    log = BatchLog(spark, f"{work}/table")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Update mode emits the running total of every (window, word) that changed.
+        start = F.to_utc_timestamp(F.col("window.start"), zone).cast("timestamp_ntz")
+        updates = batch.select(start.alias("window_start"), "word", "n", F.lit(batch_id).alias("_batch"))
+        log.commit(updates, f"batch-{batch_id}")
+
+    run_stream(totals, f"{work}/checkpoint", handle, output_mode="update")
+    updates = log.read()
+    if updates is None:
+        return spark.createDataFrame([], "window_start timestamp_ntz, word string, n bigint")
+    return updates.groupBy("window_start", "word").agg(F.max_by("n", "_batch").alias("n"))
 
 
 def streaming_term_frequencies(

@@ -27,6 +27,7 @@ def run_stream(
     handle_batch: BatchHandler,
     stop_after_batches: int | None = None,
     timeout_s: float = 3600.0,
+    output_mode: str = "append",
 ) -> None:
     """Process everything available now, or stop once ``stop_after_batches`` ran.
 
@@ -35,6 +36,7 @@ def run_stream(
     """
     query = (
         stream.writeStream.foreachBatch(handle_batch)
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
