@@ -33,3 +33,23 @@ def test_rank_window_is_partitioned_by_bucket(spark):
 def test_search_filters_tokens_before_counting(spark):
     plan = plan_text(text_jobs.search_any_terms(spark, data_dir("sf0.01")))
     assert "LeftSemi" in plan
+
+
+def _final_plan(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _single_partition_inputs(plan: str) -> list[str]:
+    lines = plan.splitlines()
+    return [lines[i + 1].strip() for i, ln in enumerate(lines) if "Exchange SinglePartition" in ln]
+
+
+def test_single_partition_steps_only_on_small_tables(spark):
+    # Integer ranks: only the per-bucket counts (at most 65,536 rows) meet in one task.
+    rank_inputs = _single_partition_inputs(_final_plan(number_jobs.rank_distinct(spark, data_dir("sf0.01"))))
+    assert len(rank_inputs) == 1 and rank_inputs[0].startswith("+- HashAggregate(keys=[_bucket")
+    # Global positions: only one count per sorted partition meets in one task.
+    pos_plan = _final_plan(text_jobs.order_by_key(spark, data_dir("sf0.01")))
+    pos_inputs = _single_partition_inputs(pos_plan)
+    assert len(pos_inputs) == 1 and "output=[_part" in pos_inputs[0]
