@@ -73,30 +73,35 @@ def document_frequency(tf: DataFrame, doc: str = "doc_id") -> DataFrame:
 def document_stats(df: DataFrame, text: str = "line", doc: str = "doc_path", arrived: str = "ingested_at") -> DataFrame:
     """Per document: rows, null lines, tokens, distinct case-kept terms, arrival range.
 
-    Row-level measures come from one partial aggregation per document. Distinct
-    terms take a second, two-level aggregation ((doc, term) first), so a huge
-    document never gathers its raw tokens in one task. Both sides end up with
-    one row per document before they are joined.
+    One pass: each line becomes one row per distinct token (or one row with a
+    null term when it has none), and the line's own measures ride on its
+    first row only. A (document, term) aggregation, partial on the map side,
+    collapses repeats; a per-document aggregation then counts the terms and
+    adds up the line measures. A very large document therefore reaches the
+    second step as at most one row per distinct term, never as raw lines.
     """
     line = F.col(text)
-    per_doc = df.groupBy(doc).agg(
-        F.count(F.lit(1)).alias("rows_total"),
-        F.count_if(line.isNull()).alias("null_lines"),
-        F.sum(F.when(line.isNotNull(), F.size(tokens(line))).otherwise(0)).cast("bigint").alias("tokens"),
-        F.min(arrived).alias("first_ingested"),
-        F.max(arrived).alias("last_ingested"),
+    toks = tokens(line)
+    exploded = df.select(
+        F.col(doc),
+        F.col(arrived),
+        line.isNull().alias("_null"),
+        F.when(line.isNotNull(), F.size(toks)).otherwise(0).alias("_tokens"),
+        F.posexplode_outer(F.array_distinct(toks)).alias("_pos", "term"),
     )
-    terms = (
-        df.select(F.col(doc), F.explode(tokens(line)).alias("term"))
-        .distinct()
-        .groupBy(doc).agg(F.count(F.lit(1)).alias("terms"))
+    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    per_term = exploded.groupBy(doc, "term").agg(
+        F.count_if(first).alias("_rows"),
+        F.count_if(first & F.col("_null")).alias("_nulls"),
+        F.sum(F.when(first, F.col("_tokens")).otherwise(0)).alias("_tokens"),
+        F.min(arrived).alias("_first"),
+        F.max(arrived).alias("_last"),
     )
-    return per_doc.join(terms, doc, "left").select(
-        doc,
-        "rows_total",
-        "null_lines",
-        "tokens",
-        F.coalesce(F.col("terms"), F.lit(0).cast("bigint")).alias("terms"),
-        "first_ingested",
-        "last_ingested",
+    return per_term.groupBy(doc).agg(
+        F.sum("_rows").cast("bigint").alias("rows_total"),
+        F.sum("_nulls").cast("bigint").alias("null_lines"),
+        F.sum("_tokens").cast("bigint").alias("tokens"),
+        F.count("term").alias("terms"),
+        F.min("_first").alias("first_ingested"),
+        F.max("_last").alias("last_ingested"),
     )

@@ -43,6 +43,9 @@ def rank_by_count(counts: DataFrame, key: str = "word", count: str = "n") -> Dat
     since a count ``c`` needs ``c`` tokens), so they are ranked on their own and
     joined back instead of ranking every word in one window.
     """
+    # Both the ranking and the final join read the counts: materialize them
+    # once rather than recounting the whole corpus for each branch.
+    counts = counts.checkpoint(eager=True)
     ranks = dense_rank_values(counts.select(F.col(count).alias("v")).distinct(), "v", descending=True)
     return counts.join(ranks.withColumnRenamed("v", count), count).select(key, count, "rank")
 
