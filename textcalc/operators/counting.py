@@ -42,8 +42,13 @@ def word_count(df: DataFrame, text: str = "line") -> DataFrame:
 
 
 def word_count_by(df: DataFrame, group: Column, group_name: str, text: str = "line") -> DataFrame:
-    """(group, word, n): lower-cased token counts within each group."""
-    words = df.select(group.alias(group_name), F.explode(tokens(lowercase(F.col(text)))).alias("word"))
+    """(group, word, n): lower-cased token counts within each group.
+
+    The group is computed in its own projection first; next to the explode it
+    would be evaluated once per token instead of once per line.
+    """
+    grouped = df.select(group.alias(group_name), F.col(text))
+    words = grouped.select(group_name, F.explode(tokens(lowercase(F.col(text)))).alias("word"))
     return words.groupBy(group_name, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -73,21 +78,24 @@ def document_frequency(tf: DataFrame, doc: str = "doc_id") -> DataFrame:
 def document_stats(df: DataFrame, text: str = "line", doc: str = "doc_path", arrived: str = "ingested_at") -> DataFrame:
     """Per document: rows, null lines, tokens, distinct case-kept terms, arrival range.
 
-    One pass: each line becomes one row per distinct token (or one row with a
-    null term when it has none), and the line's own measures ride on its
-    first row only. A (document, term) aggregation, partial on the map side,
+    One pass: each line becomes one row per token (or one row with a null
+    term when it has none), and the line's own measures ride on its first
+    row only. A (document, term) aggregation, partial on the map side,
     collapses repeats; a per-document aggregation then counts the terms and
     adds up the line measures. A very large document therefore reaches the
     second step as at most one row per distinct term, never as raw lines.
     """
     line = F.col(text)
-    toks = tokens(line)
-    exploded = df.select(
+    # Line-level values are computed before the explode: next to a generator
+    # they would be evaluated once per output token instead of once per line.
+    per_line = df.select(
         F.col(doc),
         F.col(arrived),
         line.isNull().alias("_null"),
-        F.when(line.isNotNull(), F.size(toks)).otherwise(0).alias("_tokens"),
-        F.posexplode_outer(F.array_distinct(toks)).alias("_pos", "term"),
+        tokens(line).alias("_toks"),
+    ).withColumn("_tokens", F.coalesce(F.size("_toks"), F.lit(0)))
+    exploded = per_line.select(
+        doc, arrived, "_null", "_tokens", F.posexplode_outer("_toks").alias("_pos", "term")
     )
     first = F.col("_pos").isNull() | (F.col("_pos") == 0)
     per_term = exploded.groupBy(doc, "term").agg(

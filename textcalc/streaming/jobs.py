@@ -95,10 +95,9 @@ def restart_streaming_word_count(
 
 def _windowed_partial(batch: DataFrame) -> DataFrame:
     rows = batch.where(F.col("written_at").isNotNull() & F.col("line").isNotNull())
-    words = rows.select(
-        F.window("written_at", "1 hour").start.alias("window_start"),
-        F.explode(tokens(lowercase("line"))).alias("word"),
-    )
+    # The window is computed per line before the explode, not per token.
+    hours = rows.select(F.window("written_at", "1 hour").start.alias("window_start"), "line")
+    words = hours.select("window_start", F.explode(tokens(lowercase("line"))).alias("word"))
     return words.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -131,10 +130,10 @@ def streaming_windowed_word_count(
     rows = stream.where(F.col("written_at").isNotNull() & F.col("line").isNotNull()).withColumn(
         "_event_time", F.from_utc_timestamp(F.col("written_at").cast("timestamp"), zone)
     )
-    words = rows.withWatermark("_event_time", allowed_lateness).select(
-        F.window("_event_time", "1 hour").alias("window"),
-        F.explode(tokens(lowercase("line"))).alias("word"),
+    hours = rows.withWatermark("_event_time", allowed_lateness).select(
+        F.window("_event_time", "1 hour").alias("window"), "line"
     )
+    words = hours.select("window", F.explode(tokens(lowercase("line"))).alias("word"))
     totals = words.groupBy("window", "word").agg(F.count(F.lit(1)).alias("n"))
     log = BatchLog(spark, f"{work}/table")
 
