@@ -151,3 +151,14 @@ def test_cli_reports_failure(spark, scratch):
     put(src, "n.txt", b"1 x\n")
     status = cli.main(["max-number", src, os.path.join(scratch, "out")])
     assert status == 1
+
+
+def test_cli_runs_a_job(spark, scratch):
+    from textcalc import cli
+
+    src = os.path.join(scratch, "in")
+    put(src, "c/a.txt", b"Oak oak\n")
+    out = os.path.join(scratch, "out")
+    assert cli.main(["word-count", src, out]) == 0
+    assert sorted(r.value for r in spark.read.text(out).collect()) == ["oak\t2"]
+    assert cli.main(["word-count", src, out]) == 1
