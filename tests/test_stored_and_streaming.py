@@ -150,3 +150,21 @@ def test_watermarked_windows_ignore_the_session_time_zone(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == exact
+
+
+def test_folder_stream_reads_late_files_with_old_timestamps(spark, scratch):
+    import time
+
+    src = os.path.join(scratch, "arriving")
+    os.makedirs(os.path.join(src, "c"))
+    work = os.path.join(scratch, "work")
+    with open(os.path.join(src, "c", "new.txt"), "w") as fh:
+        fh.write("fresh words\n")
+    stream_jobs.stream_folder_word_count(spark, src, work)
+    old = os.path.join(src, "c", "old.txt")
+    with open(old, "w") as fh:
+        fh.write("old words\n")
+    month_ago = time.time() - 30 * 86400
+    os.utime(old, (month_ago, month_ago))
+    result = stream_jobs.stream_folder_word_count(spark, src, work)
+    assert {r.word: r.n for r in result.collect()} == {"fresh": 1, "old": 1, "words": 2}

@@ -24,6 +24,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df
 
 
+# The file stream source skips files older than this relative to the newest
+# file it has seen (seven days by default). Late copies that keep an old
+# modification time must still be read, so the limit is set out of reach.
+NO_FILE_AGE_LIMIT = "36500d"
+
+
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read ``folder/name.parquet`` (a file, or a folder of part files) as a stream.
 
@@ -31,7 +37,7 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per
     through its parent folder with a glob filter on its name.
     """
     batch = read_table(spark, folder, name)
-    reader = spark.readStream.schema(batch.schema)
+    reader = spark.readStream.schema(batch.schema).option("maxFileAge", NO_FILE_AGE_LIMIT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(folder, name)

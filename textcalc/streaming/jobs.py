@@ -23,7 +23,7 @@ from textcalc.functions.text import lowercase, tokens
 from textcalc.operators import counting, dedup, index, numeric
 from textcalc.plans.stored_jobs import COMPACT_EVERY, read_latest_lines, read_summed
 from textcalc.sources.stored import BatchLog
-from textcalc.sources.tables import read_table_stream
+from textcalc.sources.tables import NO_FILE_AGE_LIMIT, read_table_stream
 from textcalc.sources.workspace import new_job_folder
 from textcalc.streaming.runner import run_stream
 
@@ -262,7 +262,11 @@ def stream_folder_word_count(
 ) -> DataFrame:
     """(word, n) over text files arriving in ``source``, each file read once."""
     work = _work(spark, work, "folder-word-count")
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.format("text")
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", NO_FILE_AGE_LIMIT)
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.load(source).select(F.make_valid_utf8("value").alias("line"))
