@@ -3,6 +3,7 @@
 from textcalc.functions.numbers import (
     first_bad_token,
     int_tokens_or_fail,
+    is_int_line,
     is_int_token,
     line_max,
     line_values,
@@ -23,6 +24,7 @@ __all__ = [
     "file_doc_id",
     "first_bad_token",
     "int_tokens_or_fail",
+    "is_int_line",
     "is_int_token",
     "line_max",
     "line_values",
