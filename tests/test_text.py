@@ -115,3 +115,19 @@ def test_global_positions_across_many_partitions(spark):
     df = spark.range(0, 5000, 1, 13).select((F.col("id") * 7919 % 5000).alias("v"))
     got = global_positions(df, [F.col("v").desc()]).collect()
     assert sorted((r.pos, r.v) for r in got) == [(i + 1, 4999 - i) for i in range(5000)]
+
+
+def test_file_doc_id_decodes_uris(spark):
+    from textcalc.functions.text import collection_of, file_doc_id
+
+    uris = [
+        ("file:/tmp/a%20b+c%2520%C3%A9.txt", "/tmp/a b+c%20é.txt"),
+        ("file:///tmp/c%202/z.gz", "/tmp/c 2/z.gz"),
+        ("hdfs://nn1:8020/data/corpus/x%20y", "/data/corpus/x y"),
+    ]
+    df = spark.createDataFrame([(u,) for u, _ in uris], "uri string")
+    assert [r.d for r in df.select(file_doc_id("uri").alias("d")).collect()] == [p for _, p in uris]
+    paths = spark.createDataFrame(
+        [("hdfs://nn/data/corpus/news/2026-01/a.txt",), ("/data/corpus/ops/gateway.log",), ("/elsewhere/x",)], "p string"
+    )
+    assert [r.c for r in paths.select(collection_of("p").alias("c")).collect()] == ["news", "ops", ""]
