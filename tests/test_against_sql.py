@@ -40,6 +40,7 @@ CASES = [
     (nj.sort_numbers_valid, nj.RANK_DISTINCT_SQL),
     (nj.max_number_valid, nj.GLOBAL_MAX_SQL),
     (nj.number_frequencies, nj.NUMBER_FREQUENCIES_SQL),
+    (nj.sort_numbers_per_file, nj.SORT_NUMBERS_PER_FILE_SQL),
     (nj.max_number_per_file, nj.MAX_NUMBER_PER_FILE_SQL),
     (sj.write_pairs, tj.WORD_COUNT_LINES_SQL),
     (sj.write_sorted_pairs, tj.SORTED_WORD_COUNT_LINES_SQL),

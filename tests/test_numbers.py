@@ -141,3 +141,20 @@ def test_line_check_agrees_with_token_rule(spark):
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i long, line string")
     got = {r.i: r.ok for r in df.select("i", is_int_line("line").alias("ok")).collect()}
     assert got == {i: _python_line_valid(x) for i, x in enumerate(lines)}
+
+
+def test_ranks_within_groups_match_plain_ranking(spark):
+    import random
+
+    from textcalc.operators.positions import rank_int_values_by
+
+    rnd = random.Random(3)
+    rows = {("hot", rnd.randint(-2**31, 2**31 - 1)) for _ in range(2000)} | {("hot", v) for v in range(0, 70000, 3)}
+    rows |= {("cold", v) for v in (5, -5, 65536, 65535)}
+    df = spark.createDataFrame(sorted(rows), "f string, value int").repartition(5)
+    got = sorted(tuple(r) for r in rank_int_values_by(df, "f").collect())
+    expected = []
+    for f in ("cold", "hot"):
+        vals = sorted(v for g, v in rows if g == f)
+        expected += [(f, i + 1, v) for i, v in enumerate(vals)]
+    assert got == sorted(expected)

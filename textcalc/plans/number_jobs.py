@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textcalc.operators import numeric, sketches
+from textcalc.operators.positions import rank_int_values_by
 from textcalc.sources import sinks
 from textcalc.sources.tables import read_table
 from textcalc.sources.workspace import new_job_folder, path_exists
@@ -124,6 +125,12 @@ def max_number_valid(spark: SparkSession, folder: str, output: str | None = None
     return pairs.select("label", F.col("max_value").cast("int").alias("max_value"))
 
 
+def sort_numbers_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_path, rank, value): distinct valid values of each file, ranked from 1 within it."""
+    values = numeric.valid_values(_valid(spark, folder), keep=["file_path"]).distinct()
+    return rank_int_values_by(values, "file_path")
+
+
 def number_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """(value, n): occurrences of each value over valid rows."""
     return numeric.number_frequencies(numeric.valid_values(_valid(spark, folder)))
@@ -192,3 +199,8 @@ SELECT file_path,
        count(*) AS lines
 FROM ({VALID_ROWS_SQL}) GROUP BY file_path
 """
+
+SORT_NUMBERS_PER_FILE_SQL = f"""
+SELECT file_path, row_number() OVER (PARTITION BY file_path ORDER BY value) AS rank, value
+FROM (SELECT DISTINCT file_path, CAST(unnest({_TOKENS_SQL}) AS INTEGER) AS value FROM ({VALID_ROWS_SQL}))
+"""
