@@ -1,6 +1,6 @@
 """Command-line entry points for the file jobs.
 
-    python -m textcalc.cli word-count INPUT OUTPUT
+    python -m textcalc.cli word-count [--replace] INPUT OUTPUT
     python -m textcalc.cli inverted-index [--replace] INPUT OUTPUT
     python -m textcalc.cli max-number INPUT OUTPUT
     python -m textcalc.cli sort-numbers INPUT OUTPUT
@@ -22,7 +22,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("input", help="input folder or glob")
     parser.add_argument("output", help="output folder")
-    parser.add_argument("--replace", action="store_true", help="replace an existing output folder (inverted-index)")
+    parser.add_argument("--replace", action="store_true", help="replace an existing output folder (word-count, inverted-index)")
     return parser.parse_args(argv)
 
 
@@ -35,7 +35,7 @@ def run(args: argparse.Namespace) -> None:
     spark = SparkSession.builder.appName(f"textcalc-{args.job}").getOrCreate()
     try:
         if args.job == "word-count":
-            file_jobs.word_count_files(spark, args.input, args.output)
+            file_jobs.word_count_files(spark, args.input, args.output, replace=args.replace)
         elif args.job == "inverted-index":
             file_jobs.inverted_index_files(spark, args.input, args.output, replace=args.replace)
         elif args.job == "max-number":

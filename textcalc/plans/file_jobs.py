@@ -122,11 +122,16 @@ def current_corpus_rows(log: BatchLog) -> DataFrame:
 # --- jobs that write key<TAB>value lines ----------------------------------------------
 
 
-def word_count_files(spark: SparkSession, path: str, output: str) -> DataFrame:
-    """Word counts of a folder of text files, written as ``word<TAB>n`` lines."""
-    _require_new(spark, output)
+def word_count_files(spark: SparkSession, path: str, output: str, replace: bool = False) -> DataFrame:
+    """Word counts of a folder of text files, written as ``word<TAB>n`` lines.
+
+    With ``replace=True`` the output folder may already hold an earlier or
+    interrupted result; afterwards it holds only the new one.
+    """
+    if not replace:
+        _require_new(spark, output)
     counts = counting.word_count(files.read_lines(spark, path))
-    sinks.write_pairs(counts, "word", "n", output)
+    sinks.write_pairs(counts, "word", "n", output, replace=replace)
     return read_word_counts(spark, output)
 
 
