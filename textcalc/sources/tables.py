@@ -36,8 +36,8 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per
     The file stream source needs a folder, so a single-file table is read
     through its parent folder with a glob filter on its name.
     """
-    batch = read_table(spark, folder, name)
-    reader = spark.readStream.schema(batch.schema).option("maxFileAge", NO_FILE_AGE_LIMIT)
+    schema = spark.read.parquet(table_path(folder, name)).schema
+    reader = spark.readStream.schema(schema).option("maxFileAge", NO_FILE_AGE_LIMIT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(folder, name)
