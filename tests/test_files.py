@@ -162,3 +162,14 @@ def test_cli_runs_a_job(spark, scratch):
     assert cli.main(["word-count", src, out]) == 0
     assert sorted(r.value for r in spark.read.text(out).collect()) == ["oak\t2"]
     assert cli.main(["word-count", src, out]) == 1
+
+
+def test_glob_input_and_invalid_bytes_in_gzip(spark, scratch):
+    # Deliberately corrupted bytes, made up for the test.
+    put(scratch, "c/a.txt", b"keep this\n")
+    put(scratch, "c/b.log", b"not matched\n")
+    put(scratch, "d/z.txt.gz", gzip.compress(b"\xef\xbb\xbfok \xff\xfe\n"))
+    lines = sorted(r.line for r in files.read_lines(spark, os.path.join(scratch, "*", "*.txt*")).collect())
+    assert lines == ["keep this", "ok ��"]
+    report = {r.doc_id.rsplit("/", 1)[-1]: r.bad_bytes for r in file_jobs.decode_report(spark, scratch).collect()}
+    assert report == {"z.txt.gz": 2}
