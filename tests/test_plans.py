@@ -53,3 +53,13 @@ def test_single_partition_steps_only_on_small_tables(spark):
     pos_plan = _final_plan(text_jobs.order_by_key(spark, data_dir("sf0.01")))
     pos_inputs = _single_partition_inputs(pos_plan)
     assert len(pos_inputs) == 1 and "output=[_part" in pos_inputs[0]
+
+
+def test_line_level_expressions_run_below_the_explode(spark):
+    # Above a Generate an expression runs once per token; on long lines
+    # re-tokenizing per token is quadratic.
+    for job in (text_jobs.document_stats, text_jobs.word_count_per_collection, text_jobs.format_postings):
+        lines = plan_text(job(spark, data_dir("sf0.01"))).splitlines()
+        first_generate = next(i for i, ln in enumerate(lines) if "Generate" in ln)
+        above = "\n".join(lines[:first_generate])
+        assert "regexp_extract" not in above, job.__name__
