@@ -85,7 +85,7 @@ def test_sorted_pairs_read_in_byte_order(spark, scratch):
     out = os.path.join(scratch, "sorted")
     words = ["é", "b", "1", "a", "Z", "ab", "中", "a b"] + [f"w{i:04d}" for i in range(500)]
     df = spark.createDataFrame([(w, i) for i, w in enumerate(words)], "word string, n long").repartition(7)
-    sinks.write_sorted_pairs(df, "word", "n", out, max_records_per_file=50)
+    sinks.write_sorted_pairs(df, "word", "n", out)
     got = [r.line.split("\t")[0] for r in sinks.read_lines_in_file_order(spark, out).orderBy("pos").collect()]
     assert got == sorted(words, key=lambda w: w.encode())
 
@@ -173,3 +173,11 @@ def test_glob_input_and_invalid_bytes_in_gzip(spark, scratch):
     assert lines == ["keep this", "ok ��"]
     report = {r.doc_id.rsplit("/", 1)[-1]: r.bad_bytes for r in file_jobs.decode_report(spark, scratch).collect()}
     assert report == {"z.txt.gz": 2}
+
+
+def test_names_that_look_like_partitions_are_skipped_too(spark, scratch):
+    for name in ("a.txt", "_a=b.txt", "_metadata.txt", ".c=d.txt"):
+        with open(f"{scratch}/{name}", "w") as f:
+            f.write(name)
+    assert [r.line for r in file_jobs.read_lines(spark, scratch).collect()] == ["a.txt"]
+    assert file_jobs.file_line_counts(spark, scratch).count() == 1

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from textcalc.operators import numeric
+from textcalc.plans import number_jobs
 
 
 def lines_df(spark, lines):
@@ -158,3 +159,11 @@ def test_ranks_within_groups_match_plain_ranking(spark):
         vals = sorted(v for g, v in rows if g == f)
         expected += [(f, i + 1, v) for i, v in enumerate(vals)]
     assert got == sorted(expected)
+
+
+def test_strict_jobs_fail_whatever_is_read_of_them(spark, scratch):
+    spark.createDataFrame([(1, "1 2"), (2, "12a")], "line_id long, line string").write.parquet(f"{scratch}/number_lines.parquet")
+    for job in (number_jobs.parse_integers, number_jobs.max_number):
+        for read in (lambda df: df.count(), lambda df: df.limit(1).collect(), lambda df: df.select(df.columns[0]).collect()):
+            with pytest.raises(Exception, match="malformed integer token"):
+                read(job(spark, scratch))

@@ -6,8 +6,11 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
+
 from textcalc.plans import stored_jobs
-from textcalc.sources.stored import BatchLog, StoredTable
+from textcalc.sources.stored import BatchLog
+from textcalc.streaming.runner import run_stream
 from textcalc.streaming import jobs as stream_jobs
 
 T0 = dt.datetime(2026, 3, 30)
@@ -39,13 +42,65 @@ def expected_word_counts(rows):
 
 
 def test_stored_table_skips_committed_runs(spark, scratch):
-    table = StoredTable(spark, os.path.join(scratch, "t"))
+    table = BatchLog(spark, os.path.join(scratch, "t"))
     df = spark.createDataFrame([("a", 1)], "word string, n long")
     assert table.commit(df, "run-1")
     assert not table.commit(df, "run-1")
     assert [tuple(r) for r in table.read().collect()] == [("a", 1)]
 
 
+def test_any_text_names_a_run(spark, scratch):
+    table = BatchLog(spark, os.path.join(scratch, "t"))
+    df = spark.createDataFrame([("a", 1)], "word string, n long")
+    runs = ["load//01", "day/1", "day 1", "day__1", "é", "!compaction", "x" * 400, "x" * 401]
+    assert [table.commit(df, r) for r in runs + runs] == [True] * 8 + [False] * 8
+    assert table.read().count() == 8
+
+
+def test_two_writers_of_one_run_count_once(spark, scratch):
+    first, second = (BatchLog(spark, os.path.join(scratch, "t")) for _ in range(2))
+    df = spark.createDataFrame([("a", 2)], "word string, n long")
+    # Both have looked for the run before either commits it.
+    first._store(df, "run")
+    second._store(df, "run")
+    assert [r.n for r in first.read().collect()] == [2]
+
+
+def test_commits_made_during_compactions_survive(spark, scratch):
+    log, other = (BatchLog(spark, os.path.join(scratch, "t")) for _ in range(2))
+    one = lambda n: spark.createDataFrame([(n,)], "n long")
+    log.commit(one(1), "a")
+    log.commit(one(1), "b")
+    merged, again = log.read().groupBy().sum("n").toDF("n"), other.read().groupBy().sum("n").toDF("n")
+    other.commit(one(5), "c")
+    log.compact(merged)
+    other.compact(again)
+    assert sorted(r.n for r in log.read().collect()) == [2, 5]
+    assert not log.commit(one(1), "a")
+
+
+def test_newer_deliveries_reach_an_existing_table(spark, scratch):
+    table = os.path.join(scratch, "latest")
+    for text, day in (("old", 1), ("new", 2)):
+        folder = os.path.join(scratch, text)
+        at = dt.datetime(2026, 1, day)
+        spark.createDataFrame([(day, "d", 1, text, at, at)], "line_id long, doc_path string, line_no long, line string, written_at timestamp_ntz, ingested_at timestamp_ntz").write.parquet(f"{folder}/text_lines.parquet")
+        got = stored_jobs.latest_document_lines(spark, folder, table)
+    assert [r.line for r in got.collect()] == ["new"]
+
+
+def test_failed_batches_raise(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    spark.createDataFrame([("a",)], "line string").write.parquet(folder)
+
+    def fail(df, batch):
+        raise ValueError("no")
+
+    for batches in (None, 1):
+        with pytest.raises(Exception, match="no"):
+            run_stream(spark.readStream.schema("line string").parquet(folder), os.path.join(scratch, f"c{batches}"), fail, batches)
+
+
 def test_incremental_word_count_equals_batch_and_is_idempotent(spark, scratch):
     rows = line_rows()
     write_table_files(spark, scratch, "text_lines", rows, 1)
@@ -54,7 +109,7 @@ def test_incremental_word_count_equals_batch_and_is_idempotent(spark, scratch):
     stored_jobs.incremental_word_count(spark, scratch, table, cutoff)
     again = stored_jobs.incremental_word_count(spark, scratch, table, cutoff)
     assert {r.word: r.n for r in again.collect()} == expected_word_counts(rows)
-    assert len(StoredTable(spark, table).commits()) == 2
+    assert len(BatchLog(spark, table).commits()) == 2
 
 
 def test_latest_lines_upsert_is_idempotent(spark, scratch):

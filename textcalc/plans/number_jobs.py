@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from textcalc.operators import numeric, sketches
 from textcalc.operators.positions import rank_int_values_by
+from textcalc.plans.file_jobs import check_integer_lines
 from textcalc.sources import sinks
 from textcalc.sources.tables import read_table
 from textcalc.sources.workspace import new_job_folder, path_exists
@@ -31,19 +32,26 @@ def _valid(spark: SparkSession, folder: str) -> DataFrame:
 # --- strict jobs: a malformed token fails them -------------------------------------
 
 
+def _checked(spark: SparkSession, folder: str) -> DataFrame:
+    """The number lines, or an error if any token is malformed, whatever is then read of them."""
+    lines = _numbers(spark, folder)
+    check_integer_lines(lines)
+    return lines
+
+
 def parse_integers(spark: SparkSession, folder: str) -> DataFrame:
     """(line_id, pos, value) for every token; fails on a malformed token."""
-    return numeric.parse_integers_strict(_numbers(spark, folder))
+    return numeric.parse_integers_strict(_checked(spark, folder))
 
 
 def max_number(spark: SparkSession, folder: str) -> DataFrame:
     """('max', largest line value floored at 0); fails on a malformed token."""
-    return numeric.global_max(numeric.strict_line_max(_numbers(spark, folder)), "line_max")
+    return numeric.global_max(numeric.strict_line_max(_checked(spark, folder)), "line_max")
 
 
 def sort_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """(rank, value) of distinct values in ascending order; fails on a malformed token."""
-    return numeric.sorted_ranks(numeric.strict_values(_numbers(spark, folder)))
+    return numeric.sorted_ranks(numeric.strict_values(_checked(spark, folder)))
 
 
 # --- validating jobs ------------------------------------------------------------------

@@ -13,6 +13,7 @@ uses a new folder in the cluster's shared work area.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from textcalc.sources.stored import BatchLog
 from textcalc.sources.tables import read_table
 from textcalc.sources.workspace import new_job_folder
 
+#: UTC, as the arrival times are.
 INCREMENT_CUTOFF = dt.datetime(2026, 4, 1)
 COMPACT_EVERY = 8
 
@@ -85,9 +87,13 @@ def upsert_latest_lines(spark: SparkSession, table: str, rows: DataFrame, run: s
 
 
 def latest_document_lines(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    """Upsert ``text_lines`` into a table keyed by (doc_path, line_no)."""
+    """Upsert ``text_lines`` into a table keyed by (doc_path, line_no).
+
+    Every call is a run of its own, since merging the same rows again is safe
+    and newer ones must not be missed.
+    """
     table = table or new_job_folder(spark, "latest-lines")
-    return upsert_latest_lines(spark, table, _lines(spark, folder), run="text_lines")
+    return upsert_latest_lines(spark, table, _lines(spark, folder), run=f"text_lines-{uuid.uuid4().hex}")
 
 
 def merge_counts(
@@ -107,13 +113,17 @@ def merge_counts(
 
 
 def _increments(lines: DataFrame, cutoff: dt.datetime) -> list[tuple[str, DataFrame]]:
-    older = F.col("ingested_at") < F.lit(cutoff)
+    older = F.col("ingested_at").cast("timestamp_ntz") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     stamp = cutoff.strftime("%Y%m%dT%H%M%S")
     return [(f"ingested-before-{stamp}", lines.where(older)), (f"ingested-from-{stamp}", lines.where(~older))]
 
 
 def incremental_word_count(spark: SparkSession, folder: str, table: str | None = None, cutoff: dt.datetime = INCREMENT_CUTOFF) -> DataFrame:
-    """Word counts kept in a stored table: older rows first, later rows merged in."""
+    """Word counts kept in a stored table: older rows first, later rows merged in.
+
+    Both increments are committed once. Add deliveries that arrive after that
+    with ``merge_counts``, under a run id of their own.
+    """
     table = table or new_job_folder(spark, "word-counts")
     result = None
     for run, rows in _increments(_lines(spark, folder), cutoff):

@@ -20,7 +20,8 @@ from textcalc.functions.text import file_doc_id
 
 def _text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.option("recursiveFileLookup", "true").text(paths)
+    # Spark itself reads a name such as "_a=b.txt", which looks like a partition.
+    return spark.read.option("recursiveFileLookup", "true").text(paths).where(~F.col("_metadata.file_name").rlike("^[_.]"))
 
 
 def _decoded() -> F.Column:
@@ -47,7 +48,7 @@ def list_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     anyway; only the file names are turned into a DataFrame.
     """
     uris = _text(spark, path).inputFiles()
-    listed = spark.createDataFrame([(u,) for u in uris], "uri string")
+    listed = spark.createDataFrame([(u,) for u in uris if u.rsplit("/", 1)[-1][:1] not in ("_", ".")], "uri string")
     return listed.select(file_doc_id(F.col("uri")).alias("doc_id"))
 
 

@@ -35,24 +35,17 @@ def write_sorted_pairs(
     path: str,
     order: list[F.Column] | None = None,
     replace: bool = False,
-    max_records_per_file: int = 5_000_000,
 ) -> None:
     """Write ``key<TAB>value`` lines that read in ``order`` (default: key ascending).
 
     A range-partitioned sort gives each task one contiguous key range; the
     writer names its files by task number, so taking the files in name order
-    and each file's lines in order gives the global order. Files are capped in
-    size so reading one back never needs a huge task.
+    and each file's lines in order gives the global order.
     """
     order = order or [F.col(key).asc()]
     mode = "overwrite" if replace else "errorifexists"
     ordered = df.orderBy(*order)
-    (
-        pair_lines(ordered, key, value)
-        .write.mode(mode)
-        .option("maxRecordsPerFile", str(max_records_per_file))
-        .text(path)
-    )
+    pair_lines(ordered, key, value).write.mode(mode).text(path)
 
 
 def read_pairs(spark: SparkSession, path: str, key: str = "key", value: str = "value") -> DataFrame:

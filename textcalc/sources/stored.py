@@ -1,30 +1,33 @@
 """Stored tables that runs and stream batches commit into, exactly once.
 
 A stored table is a folder of immutable Parquet folders plus a commit log
-(``_commits``). A commit is an empty marker file whose name records its
-sequence number, the id of the run or stream batch that made it, and the data
-folder it makes visible. Markers are created only after their data is fully
-written and never overwritten, so:
+(``_commits``). A commit is a marker file whose name records its sequence
+number, the id of the run or stream batch that made it, and the data folder it
+makes visible. Markers are created only after their data is fully written and
+nothing is ever deleted, so:
 
 * a run that stops part way leaves an uncommitted folder that readers ignore;
-* a run or batch id that is already committed is skipped, which makes
-  re-running a committed run, or replaying a stream batch, change nothing;
-* nothing is ever deleted.
-
-``StoredTable`` treats each commit as a full snapshot (the newest wins).
-``BatchLog`` treats commits as deltas that readers merge.
+* of several commits under one run id only the first counts, so a repeated
+  run, a replayed stream batch or two writers of one run change nothing;
+* a compaction lists the folders that it merges and replaces just those, so a
+  commit made meanwhile stays. A compaction of folders that another one has
+  replaced already is ignored.
 """
 
 from __future__ import annotations
 
-import re
+import hashlib
 import uuid
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 _COMMITS = "_commits"
-_SAFE = re.compile(r"[^A-Za-z0-9.=-]")
+#: Encoded run ids hold no plain "!".
+_COMPACTION = "!compaction"
+_END = "end"
+_LONGEST_ID = 150
 
 
 @dataclass(frozen=True)
@@ -34,84 +37,92 @@ class Commit:
     folder: str
 
 
-class _CommitLog:
+def _file_name(run: str) -> str:
+    """A run id as part of a file name, different for different ids."""
+    name = quote(run, safe="").replace("_", "%5F")
+    return name if len(name) <= _LONGEST_ID else f"%00{hashlib.sha256(run.encode()).hexdigest()}"
+
+
+class BatchLog:
+    """A table made of committed deltas, one per run or stream batch.
+
+    ``read`` returns the rows of all live folders; the caller merges them
+    (sum, max, latest...). ``compact`` stores such a merged result in their
+    place, so later reads start from it.
+    """
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._Path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._read: list[Commit] = []
 
-    def commits(self) -> list[Commit]:
+    def _markers(self) -> list[tuple[int, str, str]]:
+        """(sequence number, kind or encoded run id, folder) in order."""
         log = self._Path(f"{self.path}/{_COMMITS}")
         if not self._fs.exists(log):
             return []
-        found = []
-        for status in self._fs.listStatus(log):
-            parts = status.getPath().getName().split("__")
-            if len(parts) == 3 and parts[0].isdigit():
-                found.append(Commit(int(parts[0]), parts[1], parts[2]))
-        return sorted(found, key=lambda c: c.seq)
+        names = [status.getPath().getName().split("__") for status in self._fs.listStatus(log)]
+        return sorted((int(n[0]), n[1], n[2]) for n in names if len(n) == 3 and n[0].isdigit())
 
-    def has_run(self, run: str) -> bool:
-        run = _SAFE.sub("_", run)
-        return any(c.run == run for c in self.commits())
+    def _commits(self) -> list[tuple[Commit, str]]:
+        first: dict[str, tuple[Commit, str]] = {}
+        for seq, name, folder in self._markers():
+            if name != _COMPACTION:
+                first.setdefault(name, (Commit(seq, unquote(name), folder), name))
+        return list(first.values())
+
+    def commits(self) -> list[Commit]:
+        """The commit of each run, in order."""
+        return [c for c, _ in self._commits()]
+
+    def _replaced(self, marker: tuple[int, str, str]) -> list[str] | None:
+        """The folders that a compaction replaces; None while it is being written."""
+        stream = self._fs.open(self._Path(f"{self.path}/{_COMMITS}/{marker[0]:010d}__{marker[1]}__{marker[2]}"))
+        try:
+            lines = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")
+        finally:
+            stream.close()
+        return lines[:-1] if lines[-1] == _END else None
+
+    def live_commits(self) -> list[Commit]:
+        """The commits and compactions that make up the table."""
+        live = {c.folder: c for c in self.commits()}
+        for marker in self._markers():
+            if marker[1] == _COMPACTION:
+                replaced = self._replaced(marker)
+                if replaced and all(f in live for f in replaced):
+                    for f in replaced:
+                        del live[f]
+                    live[marker[2]] = Commit(marker[0], _COMPACTION, marker[2])
+        return list(live.values())
+
+    def _store(self, df: DataFrame, name: str, content: str = "") -> None:
+        folder = f"data-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.path}/{folder}")
+        markers = self._markers()
+        seq = markers[-1][0] + 1 if markers else 1
+        out = self._fs.create(self._Path(f"{self.path}/{_COMMITS}/{seq:010d}__{name}__{folder}"), False)
+        out.write(bytearray(content.encode()))
+        out.close()
 
     def commit(self, df: DataFrame, run: str) -> bool:
         """Write ``df`` and commit it under ``run``; False if ``run`` is committed."""
-        run = _SAFE.sub("_", run)
-        done = self.commits()
-        if any(c.run == run for c in done):
+        name = _file_name(run)
+        if any(n == name for _, n in self._commits()):
             return False
-        folder = f"data-{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.path}/{folder}")
-        seq = (done[-1].seq + 1) if done else 1
-        marker = self._Path(f"{self.path}/{_COMMITS}/{seq:010d}__{run}__{folder}")
-        # create(overwrite=False) fails if another writer took this sequence number.
-        self._fs.create(marker, False).close()
+        self._store(df, name)
         return True
 
-    def folder_path(self, c: Commit) -> str:
-        return f"{self.path}/{c.folder}"
-
-
-class StoredTable(_CommitLog):
-    """A table whose newest committed snapshot is its current content."""
-
-    def read(self) -> DataFrame | None:
-        done = self.commits()
-        if not done:
-            return None
-        return self.spark.read.parquet(self.folder_path(done[-1]))
-
-
-_COMPACTED = "compacted-"
-
-
-class BatchLog(_CommitLog):
-    """A table made of committed deltas, one per run or stream batch.
-
-    ``read`` returns the rows of the newest compaction and every delta
-    committed after it; the caller merges them (sum, max, latest...).
-    ``compact`` commits such a merged result so later reads start from it.
-    """
-
-    def live_commits(self) -> list[Commit]:
-        done = self.commits()
-        start = 0
-        for i, c in enumerate(done):
-            if c.run.startswith(_COMPACTED):
-                start = i
-        return done[start:]
-
     def read(self) -> DataFrame | None:
-        live = self.live_commits()
-        if not live:
+        self._read = self.live_commits()
+        if not self._read:
             return None
-        return self.spark.read.parquet(*[self.folder_path(c) for c in live])
+        return self.spark.read.parquet(*[f"{self.path}/{c.folder}" for c in self._read])
 
     def compact(self, merged: DataFrame) -> None:
-        """Commit ``merged`` (the merge of ``read()``) as the new starting point."""
-        live = self.live_commits()
-        if len(live) > 1:
-            self.commit(merged, f"{_COMPACTED}{live[-1].seq}")
+        """Store ``merged``, made from the latest ``read()``, in place of what that read."""
+        if len(self._read) > 1:
+            self._store(merged, _COMPACTION, "\n".join([*(c.folder for c in self._read), _END]))

@@ -9,19 +9,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, tasks: int | None = None) -> DataFrame:
     """Read ``folder/name.parquet``; filters and projections reach the scan.
 
-    A table stored as a few large row groups can give fewer scan splits than
-    the cluster has cores, leaving the token-heavy work that follows on a few
-    tasks. Only then are the rows spread round-robin over the default
-    parallelism; a large table already has enough splits and is not shuffled.
+    ``tasks`` shuffles the rows over so many tasks. That only helps a table
+    whose files hold fewer row groups than the cluster has cores.
     """
     df = spark.read.parquet(table_path(folder, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return df.repartition(tasks) if tasks else df
 
 
 # The file stream source skips files older than this relative to the newest

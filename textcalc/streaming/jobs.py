@@ -269,5 +269,6 @@ def stream_folder_word_count(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.load(source).select(F.make_valid_utf8("value").alias("line"))
+    shown = ~F.col("_metadata.file_name").rlike("^[_.]")
+    stream = reader.load(source).where(shown).select(F.make_valid_utf8("value").alias("line"))
     return _counts_job(spark, stream, work, counting.word_count, ["word"], "n", stop_after_batches)

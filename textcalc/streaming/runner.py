@@ -26,13 +26,14 @@ def run_stream(
     checkpoint: str,
     handle_batch: BatchHandler,
     stop_after_batches: int | None = None,
-    timeout_s: float = 3600.0,
+    timeout_s: float | None = None,
     output_mode: str = "append",
 ) -> None:
     """Process everything available now, or stop once ``stop_after_batches`` ran.
 
     Stopping may interrupt a batch part way; starting again from the same
-    checkpoint resumes from the last completed batch.
+    checkpoint resumes from the last completed batch. ``timeout_s`` limits the
+    run if given; a batch that fails raises its error in any case.
     """
     query = (
         stream.writeStream.foreachBatch(handle_batch)
@@ -42,16 +43,20 @@ def run_stream(
         .start()
     )
     if stop_after_batches is None:
-        query.awaitTermination(timeout_s)
+        query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
         if query.isActive:
             query.stop()
             raise TimeoutError(f"stream did not finish within {timeout_s}s")
         if query.exception() is not None:
             raise query.exception()
         return
-    deadline = time.monotonic() + timeout_s
-    while query.isActive and time.monotonic() < deadline:
-        if len(query.recentProgress) >= stop_after_batches:
-            break
+    deadline = time.monotonic() + (timeout_s or float("inf"))
+    while query.isActive and len(query.recentProgress) < stop_after_batches:
+        if time.monotonic() > deadline:
+            query.stop()
+            raise TimeoutError(f"stream did not reach {stop_after_batches} batches within {timeout_s}s")
         time.sleep(0.05)
+    failure = query.exception()
     query.stop()
+    if failure is not None:
+        raise failure
