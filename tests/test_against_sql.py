@@ -9,6 +9,7 @@ from tests.oracle import assert_same_rows
 from textcalc.plans import number_jobs as nj
 from textcalc.plans import stored_jobs as sj
 from textcalc.plans import text_jobs as tj
+from textcalc.plans.file_jobs import MalformedIntegerError
 
 CASES = [
     (tj.word_count, tj.WORD_COUNT_SQL),
@@ -59,7 +60,5 @@ def test_job_matches_sql(spark, scale, job, sql):
 
 @pytest.mark.parametrize("job", [nj.max_number, nj.sort_numbers, nj.parse_integers])
 def test_strict_jobs_fail_on_the_number_table(spark, job):
-    from pyspark.errors import PySparkException
-
-    with pytest.raises(PySparkException):
+    with pytest.raises(MalformedIntegerError):
         job(spark, data_dir("sf0.01")).collect()

@@ -181,3 +181,15 @@ def test_names_that_look_like_partitions_are_skipped_too(spark, scratch):
             f.write(name)
     assert [r.line for r in file_jobs.read_lines(spark, scratch).collect()] == ["a.txt"]
     assert file_jobs.file_line_counts(spark, scratch).count() == 1
+
+
+def test_number_jobs_replace_results_but_never_their_input(spark, scratch):
+    numbers, out = f"{scratch}/in", f"{scratch}/out"
+    os.mkdir(numbers)
+    for content, most in (("7 8", 8), ("3 4", 4)):
+        with open(f"{numbers}/a.txt", "w") as f:
+            f.write(content)
+        assert file_jobs.max_number_files(spark, numbers, out, replace=True).first().max_value == most
+    for inside in (scratch, numbers, f"{numbers}/out"):
+        with pytest.raises(ValueError, match="overlap"):
+            file_jobs.sort_numbers_files(spark, numbers, inside, replace=True)

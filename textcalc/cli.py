@@ -22,7 +22,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("input", help="input folder or glob")
     parser.add_argument("output", help="output folder")
-    parser.add_argument("--replace", action="store_true", help="replace an existing output folder (word-count, inverted-index)")
+    parser.add_argument("--replace", action="store_true", help="replace an existing output folder")
     return parser.parse_args(argv)
 
 
@@ -39,9 +39,9 @@ def run(args: argparse.Namespace) -> None:
         elif args.job == "inverted-index":
             file_jobs.inverted_index_files(spark, args.input, args.output, replace=args.replace)
         elif args.job == "max-number":
-            file_jobs.max_number_files(spark, args.input, args.output)
+            file_jobs.max_number_files(spark, args.input, args.output, replace=args.replace)
         else:
-            file_jobs.sort_numbers_files(spark, args.input, args.output)
+            file_jobs.sort_numbers_files(spark, args.input, args.output, replace=args.replace)
     finally:
         if owned:
             spark.stop()

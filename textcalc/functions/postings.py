@@ -18,12 +18,6 @@ def render_postings(postings: Column) -> Column:
 
 
 def postings_string(doc_id: str, tf: str) -> Column:
-    """Aggregate rendering ``doc:tf;`` per row, ordered by document id.
-
-    Each row is rendered before the shuffle and carried with its document id;
-    the list is sorted by the id itself, not by the rendered entry, because
-    ids may contain ':' which would sort differently.
-    """
-    entry = F.concat(F.col(doc_id), F.lit(":"), F.col(tf).cast("string"), F.lit(";"))
-    ordered = F.sort_array(F.collect_list(F.struct(F.col(doc_id).alias("_id"), entry.alias("_entry"))))
-    return F.array_join(ordered.getField("_entry"), "")
+    """Aggregate (doc_id, tf) rows into one string, ordered by document id and rendered once."""
+    postings = F.collect_list(F.struct(F.col(doc_id).alias("doc_id"), F.col(tf).alias("tf")))
+    return render_postings(F.sort_array(postings))

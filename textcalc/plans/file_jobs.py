@@ -28,8 +28,12 @@ class MalformedIntegerError(ValueError):
     """A number file holds a token that is not a 32-bit base-10 integer."""
 
 
-def _require_new(spark: SparkSession, output: str) -> None:
-    if path_exists(spark, output):
+def _check_output(spark: SparkSession, path: str, output: str, replace: bool) -> None:
+    """Refuse an existing output folder unless it is to be replaced, and one that holds the input or lies in it."""
+    given, out = (p.rstrip("/") + "/" for p in (path, output))
+    if given.startswith(out) or out.startswith(given):
+        raise ValueError(f"input and output overlap: {path}, {output}")
+    if not replace and path_exists(spark, output):
         raise FileExistsError(f"output folder already exists: {output}")
 
 
@@ -128,8 +132,7 @@ def word_count_files(spark: SparkSession, path: str, output: str, replace: bool
     With ``replace=True`` the output folder may already hold an earlier or
     interrupted result; afterwards it holds only the new one.
     """
-    if not replace:
-        _require_new(spark, output)
+    _check_output(spark, path, output, replace)
     counts = counting.word_count(files.read_lines(spark, path))
     sinks.write_pairs(counts, "word", "n", output, replace=replace)
     return read_word_counts(spark, output)
@@ -146,35 +149,39 @@ def inverted_index_files(spark: SparkSession, path: str, output: str, replace: b
     With ``replace=True`` the output folder may already hold an earlier or
     interrupted result; afterwards it holds only the new one.
     """
-    if not replace:
-        _require_new(spark, output)
+    _check_output(spark, path, output, replace)
     corpus = files.read_corpus(spark, path)
     tf = counting.term_frequencies(corpus, text="line", doc="doc_id")
     sinks.write_pairs(index.format_postings(tf), "term", "postings", output, replace=replace)
     return sinks.read_pairs(spark, output, "term", "postings")
 
 
-def max_number_files(spark: SparkSession, path: str, output: str) -> DataFrame:
+def max_number_files(spark: SparkSession, path: str, output: str, replace: bool = False) -> DataFrame:
     """Largest integer of a folder of number files, floored at 0: ``max<TAB>value``.
 
-    A malformed token anywhere fails the job before anything is written.
+    A malformed token anywhere fails the job before anything is written. With
+    ``replace=True`` the result takes the place of an earlier one.
     """
-    _require_new(spark, output)
+    _check_output(spark, path, output, replace)
     lines = files.read_lines(spark, path)
     check_integer_lines(lines)
     result = numeric.global_max(lines.select(line_max(line_values("line")).alias("max_value")))
-    sinks.write_pairs(result, "label", "max_value", output)
+    sinks.write_pairs(result, "label", "max_value", output, replace=replace)
     pairs = sinks.read_pairs(spark, output, "label", "max_value")
     return pairs.select("label", F.col("max_value").cast("int").alias("max_value"))
 
 
-def sort_numbers_files(spark: SparkSession, path: str, output: str) -> DataFrame:
-    """Distinct integers of a folder of number files as ordered ``rank<TAB>value`` lines."""
-    _require_new(spark, output)
+def sort_numbers_files(spark: SparkSession, path: str, output: str, replace: bool = False) -> DataFrame:
+    """Distinct integers of a folder of number files as ordered ``rank<TAB>value`` lines.
+
+    A malformed token fails the job before anything is written. With
+    ``replace=True`` the result takes the place of an earlier one.
+    """
+    _check_output(spark, path, output, replace)
     lines = files.read_lines(spark, path)
     check_integer_lines(lines)
     ranked = numeric.rank_distinct(numeric.valid_values(lines))
-    sinks.write_sorted_pairs(ranked, "rank", "value", output)
+    sinks.write_sorted_pairs(ranked, "rank", "value", output, replace=replace)
     return read_ranks(spark, output)
 
 
