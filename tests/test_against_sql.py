@@ -33,6 +33,9 @@ CASES = [
     (tj.inverted_index_latest, tj.INVERTED_INDEX_LATEST_SQL),
     (tj.search_all_terms, tj.SEARCH_ALL_TERMS_SQL),
     (tj.search_any_terms, tj.SEARCH_ANY_TERMS_SQL),
+    (tj.search_phrase, tj.SEARCH_PHRASE_SQL),
+    (tj.document_keywords, tj.DOCUMENT_KEYWORDS_SQL),
+    (tj.next_words, tj.NEXT_WORDS_SQL),
     (nj.validate_number_lines, nj.VALIDATE_NUMBER_LINES_SQL),
     (nj.line_max, nj.LINE_MAX_SQL),
     (nj.global_max, nj.GLOBAL_MAX_SQL),

@@ -14,12 +14,12 @@ def test_heavy_hitters_error_bound(spark):
     rnd = random.Random(3)
     words = [f"w{int(rnd.paretovariate(1.1))}" for _ in range(60000)]
     df = spark.createDataFrame([(w,) for w in words], "word string").repartition(9)
-    got = sketches.heavy_hitters(df, "word", 20, counters=200).collect()
+    got = sketches.heavy_hitters(df, "word", 20, counters=800).collect()
     exact = Counter(words)
     total = len(words)
     assert len({r.word for r in got}) == len(got) == 20
     for r in got:
-        assert 0 <= exact[r.word] - r.n_est <= total / 201
+        assert 0 <= r.n_est - exact[r.word] <= total / 201
     twentieth = sorted(exact.values(), reverse=True)[19]
     must = {w for w, n in exact.items() if n > twentieth + 2 * total / 201}
     assert must <= {r.word for r in got}

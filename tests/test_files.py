@@ -193,3 +193,39 @@ def test_number_jobs_replace_results_but_never_their_input(spark, scratch):
     for inside in (scratch, numbers, f"{numbers}/out"):
         with pytest.raises(ValueError, match="overlap"):
             file_jobs.sort_numbers_files(spark, numbers, inside, replace=True)
+
+
+def indexed(df):
+    return {(r.term, r.doc_id.rsplit("/", 1)[-1]): r.tf for r in df.collect()}
+
+
+def test_refreshed_index_equals_a_new_one(spark, scratch):
+    folder, table = f"{scratch}/in", f"{scratch}/index"
+    os.makedirs(folder)
+    texts = {"same [1].txt": "a b a", "changed.txt": "old b", "removed.txt": "gone", "emptied.txt": "was here", "_hidden": "no"}
+    for name, text in texts.items():
+        with open(f"{folder}/{name}", "w") as f:
+            f.write(text)
+    first = indexed(file_jobs.refresh_index(spark, folder, table))
+    assert first[("a", "same [1].txt")] == 2 and ("no", "_hidden") not in first
+    for name, text in {"changed.txt": "new b b", "added.txt": "a", "emptied.txt": ""}.items():
+        with open(f"{folder}/{name}", "w") as f:
+            f.write(text)
+    os.remove(f"{folder}/removed.txt")
+    refreshed = indexed(file_jobs.refresh_index(spark, folder, table, compact_every=1))
+    assert refreshed == {("a", "same [1].txt"): 2, ("b", "same [1].txt"): 1, ("new", "changed.txt"): 1, ("b", "changed.txt"): 2, ("a", "added.txt"): 1}
+    stored = sorted(os.listdir(table))
+    assert indexed(file_jobs.refresh_index(spark, folder, table)) == refreshed
+    assert sorted(os.listdir(table)) == stored
+
+
+def test_an_emptied_file_loses_its_lines(spark, scratch):
+    folder, table = f"{scratch}/in", f"{scratch}/lines"
+    os.makedirs(folder)
+    for name in ("a.txt", "b.txt"):
+        with open(f"{folder}/{name}", "w") as f:
+            f.write("one\ntwo\n")
+    assert file_jobs.load_corpus_table(spark, folder, table).count() == 4
+    open(f"{folder}/a.txt", "w").close()
+    rows = file_jobs.load_corpus_table(spark, folder, table, compact_every=1).collect()
+    assert sorted((r.doc_id.rsplit("/", 1)[-1], r.line_no, r.line) for r in rows) == [("b.txt", 1, "one"), ("b.txt", 2, "two")]

@@ -26,8 +26,12 @@ def tokens(text: Column | str) -> Column:
 
 
 def lowercase(text: Column | str) -> Column:
-    """Unicode default lower-casing (not locale-tailored); null stays null."""
-    return F.lower(_col(text))
+    """Unicode default lower-casing, whatever the locale of the JVM; null stays null.
+
+    ``lower`` follows that locale unless the text has a collation. The result
+    is a plain string again, so words compare by their bytes.
+    """
+    return F.collate(F.lower(F.collate(_col(text), "UNICODE")), "UTF8_BINARY")
 
 
 def collection_of(doc_path: Column | str) -> Column:

@@ -67,20 +67,6 @@ def split_valid_lines(df: DataFrame, line: str = "line") -> tuple[DataFrame, Dat
     return valid, invalid
 
 
-def label_lines(df: DataFrame, line: str = "line") -> DataFrame:
-    """All rows plus ``bad_token`` and ``status`` ('valid' or 'quarantined').
-
-    Writing the result partitioned by ``status`` puts every row in exactly one
-    of the two tables. The bad token is looked for only on invalid lines.
-    """
-    ok = is_int_line(line)
-    return df.select(
-        "*",
-        F.when(~ok, first_bad_token(F.col(line))).alias("bad_token"),
-        F.when(ok, F.lit("valid")).otherwise(F.lit("quarantined")).alias("status"),
-    )
-
-
 def valid_values(valid: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
     """(keep..., value) for every token of already validated lines."""
     return valid.select(*(keep or []), F.explode(line_values(line)).alias("value"))

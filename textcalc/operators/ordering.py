@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textcalc.operators.positions import dense_rank_values, global_positions
+from textcalc.operators.spread import join_spread
 
 
 def order_by_key(counts: DataFrame, key: str = "word") -> DataFrame:
@@ -39,15 +40,16 @@ def top_by_count(counts: DataFrame, k: int, key: str = "word", count: str = "n")
 def rank_by_count(counts: DataFrame, key: str = "word", count: str = "n") -> DataFrame:
     """(word, n, rank): dense rank of n descending, equal counts share a rank.
 
-    The distinct counts are few (at most a few thousand even for huge corpora,
-    since a count ``c`` needs ``c`` tokens), so they are ranked on their own and
-    joined back instead of ranking every word in one window.
+    The distinct counts are far fewer than the words, so they are ranked on
+    their own and joined back instead of ranking every word in one window.
+    Most words share a few small counts, so the join spreads each count over
+    several tasks.
     """
     # Both the ranking and the final join read the counts: materialize them
     # once rather than recounting the whole corpus for each branch.
     counts = counts.checkpoint(eager=True)
     ranks = dense_rank_values(counts.select(F.col(count).alias("v")).distinct(), "v", descending=True)
-    return counts.join(ranks.withColumnRenamed("v", count), count).select(key, count, "rank")
+    return join_spread(counts, ranks.withColumnRenamed("v", count), count, key).select(key, count, "rank")
 
 
 def top_by_count_per_group(counts: DataFrame, group: str, k: int, key: str = "word", count: str = "n") -> DataFrame:

@@ -3,18 +3,13 @@
 * Distinct counts use DataSketches HLL (``hll_sketch_agg``), globally or per
   group; its sparse modes keep rare groups tiny and nearly exact while
   frequent ones use a fixed-size sketch.
-* Heavy hitters use Misra-Gries summaries: each task keeps at most
-  ``counters`` counters over its partition, whatever the skew, and the
-  summaries are merged by summing. Counts are underestimated by at most
-  ``T / (counters + 1)`` for ``T`` tokens in total.
+* Heavy hitters use ``approx_top_k``, which keeps a bounded number of counters
+  in every task and merges them.
 * Quantiles use ``percentile_approx`` (Greenwald-Khanna summaries).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,32 +36,19 @@ def approx_distinct_by(df: DataFrame, key: str, column: str, out: str, lg_k: int
     return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("bigint").alias(out))
 
 
-def _misra_gries(counters: int, item: str):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[item].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                # Subtract the (counters+1)-th largest count and drop what falls to 0.
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({item: summary.index.astype(object), "count": summary.values})
-
-    return summarize
-
-
-def heavy_hitters(items: DataFrame, item: str, k: int, counters: int = 2000) -> DataFrame:
+def heavy_hitters(items: DataFrame, item: str, k: int, counters: int = 8000) -> DataFrame:
     """(item, n_est) for the ``k`` items with the largest estimated counts.
 
-    ``items`` has one row per occurrence. Each partition is reduced to a
-    Misra-Gries summary of at most ``counters`` entries in one pass; the
-    summaries are summed per item and the top ``k`` taken.
+    ``items`` has one row per occurrence. Every task keeps at most about
+    ``counters`` counters, whatever the skew. No count is underestimated, and
+    none is too large by more than ``3.5 / counters`` of all occurrences.
     """
-    schema = f"{item} string, count long"
-    summaries = items.select(item).mapInPandas(_misra_gries(counters, item), schema)
-    merged = summaries.groupBy(item).agg(F.sum("count").cast("bigint").alias("n_est"))
-    return merged.orderBy(F.col("n_est").desc(), F.col(item).asc()).limit(k)
+    top = items.agg(F.expr(f"approx_top_k({item}, {k}, {counters})").alias("_top"))
+    return (
+        top.select(F.explode("_top").alias("_top"))
+        .select(F.col("_top.item").alias(item), F.col("_top.count").alias("n_est"))
+        .orderBy(F.col("n_est").desc(), F.col(item).asc())
+    )
 
 
 def approx_quantiles(values: DataFrame, column: str, probabilities: list[float], accuracy: int = 10000) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from textcalc.functions.numbers import first_bad_token, is_int_line, line_max, line_values
 from textcalc.functions.text import tokens
 from textcalc.operators import counting, index, numeric
+from textcalc.operators.spread import join_spread
 from textcalc.sources import files, sinks
 from textcalc.sources.stored import BatchLog
 from textcalc.sources.workspace import path_exists
@@ -96,31 +97,63 @@ def load_corpus_table(spark: SparkSession, path: str, table: str, compact_every:
     current table keeps, for every document, the rows of its latest load. So
     loading the same folder again replaces those documents' rows and leaves
     each line there once, and a load costs the size of what it reads, not of
-    the whole table.
+    the whole table. Every file also leaves a row without a line number, which
+    replaces the lines of a file that is empty now.
     """
-    loaded = files.read_numbered_lines(spark, path).withColumn("_loaded_at", F.lit(time.time_ns()))
+    seen = files.list_files(spark, path).select("doc_id", F.lit(None).cast("bigint"), F.lit(None).cast("string"))
     log = BatchLog(spark, table)
-    log.commit(loaded, run=f"load-{uuid.uuid4().hex}")
-    current = current_corpus_rows(log)
+    _commit_load(log, files.read_numbered_lines(spark, path).union(seen))
+    return _latest_load(log, "line_no", compact_every).where("line_no IS NOT NULL").select("doc_id", "line_no", "line")
+
+
+def _commit_load(log: BatchLog, rows: DataFrame) -> None:
+    log.commit(rows.withColumn("_loaded_at", F.lit(time.time_ns())), run=f"load-{uuid.uuid4().hex}")
+
+
+def _latest_load(log: BatchLog, by: str, compact_every: int) -> DataFrame:
+    """The rows of each document's latest load; ``by`` differs among a document's rows.
+
+    The latest load time per document is a small aggregate, joined back with a
+    large document's rows spread over tasks, so no document is ever gathered.
+    """
+    def current() -> DataFrame:
+        rows = log.read()
+        latest = rows.groupBy("doc_id").agg(F.max("_loaded_at").alias("_latest"))
+        return join_spread(rows, latest, "doc_id", by).where("_loaded_at = _latest").select(rows.columns)
+
     if len(log.live_commits()) > compact_every:
-        log.compact(current.withColumn("_loaded_at", F.lit(time.time_ns())))
-        current = current_corpus_rows(log)
-    return current
+        log.compact(current())
+    return current()
+
+
+_INDEX_SCHEMA = "doc_id string, term string, tf bigint, size bigint, modified timestamp, _loaded_at bigint"
 
 
-def current_corpus_rows(log: BatchLog) -> DataFrame:
-    """Rows of each document's latest load.
+def refresh_index(spark: SparkSession, path: str, table: str, compact_every: int = 8) -> DataFrame:
+    """Bring the stored index ``table`` up to date with a folder; return its (term, doc_id, tf).
 
-    The latest load time per document is a small aggregate (partial on the
-    map side), joined back, so a very large document is never gathered.
+    Only files that are new, or whose size or modification time changed, are
+    read. Beside its terms the index stores one row per file with these two; a
+    removed file gets such a row without them, which replaces its entries. The
+    names of the files to read pass through the driver, as the reader's own
+    file list does.
     """
-    rows = log.read()
-    latest = rows.groupBy("doc_id").agg(F.max("_loaded_at").alias("_latest"))
-    return (
-        rows.join(latest, "doc_id")
-        .where(F.col("_loaded_at") == F.col("_latest"))
-        .select("doc_id", "line_no", "line")
-    )
+    log = BatchLog(spark, table)
+    stored = _latest_load(log, "term", compact_every) if log.live_commits() else spark.createDataFrame([], _INDEX_SCHEMA)
+    known = stored.where("term IS NULL AND size IS NOT NULL").select("doc_id", "size", "modified")
+    found = files.file_versions(spark, path)
+    changed = found.join(known, ["doc_id", "size", "modified"], "left_anti").checkpoint()
+    removed = known.join(found, "doc_id", "left_anti").checkpoint()
+    if changed.isEmpty() and removed.isEmpty():
+        return stored.where("term IS NOT NULL").select("term", "doc_id", "tf")
+    rows = changed.select("doc_id", "size", "modified").unionByName(removed.select("doc_id"), allowMissingColumns=True)
+    rows = rows.select("doc_id", F.lit(None).cast("string").alias("term"), F.lit(None).cast("bigint").alias("tf"), "size", "modified")
+    paths = [files.literal_path(row["path"]) for row in changed.select("path").toLocalIterator()]
+    if paths:
+        terms = counting.term_frequencies(files.read_corpus(spark, paths), doc="doc_id")
+        rows = rows.unionByName(terms, allowMissingColumns=True)
+    _commit_load(log, rows)
+    return _latest_load(log, "term", compact_every).where("term IS NOT NULL").select("term", "doc_id", "tf")
 
 
 # --- jobs that write key<TAB>value lines ----------------------------------------------

@@ -17,7 +17,7 @@ from textcalc.operators.positions import rank_int_values_by
 from textcalc.plans.file_jobs import check_integer_lines
 from textcalc.sources import sinks
 from textcalc.sources.tables import read_table
-from textcalc.sources.workspace import new_job_folder, path_exists
+from textcalc.sources.workspace import new_job_folder
 
 
 def _numbers(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,39 +57,25 @@ def sort_numbers(spark: SparkSession, folder: str) -> DataFrame:
 # --- validating jobs ------------------------------------------------------------------
 
 
-def write_validated(spark: SparkSession, folder: str, output: str) -> tuple[str, str]:
-    """Write ``number_lines`` split into a valid table and a quarantine table.
+def write_quarantine(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Write the invalid rows with their first bad token to ``output``; return the valid rows.
 
-    One pass: rows are labelled and written partitioned by status, so every
-    input row lands in exactly one of ``output/status=valid`` (rows unchanged)
-    and ``output/status=quarantined`` (rows plus their first bad token).
-    Returns the two table paths.
+    These are read from the table again where they are used, not copied.
     """
-    numeric.label_lines(_numbers(spark, folder)).write.partitionBy("status").parquet(output)
-    return f"{output}/status=valid", f"{output}/status=quarantined"
-
-
-def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.schema(like.schema).parquet(path)
-    return spark.createDataFrame([], like.schema)
-
-
-def _validated(spark: SparkSession, folder: str, output: str | None) -> tuple[DataFrame, DataFrame]:
-    output = output or new_job_folder(spark, "validated-number-lines")
-    valid_path, quarantine_path = write_validated(spark, folder, output)
-    columns = _numbers(spark, folder)
-    valid = _read_or_empty(spark, valid_path, columns.withColumn("bad_token", F.lit(None).cast("string")))
-    quarantine = _read_or_empty(spark, quarantine_path, columns.withColumn("bad_token", F.lit(None).cast("string")))
-    return valid.drop("bad_token"), quarantine
+    valid, invalid = numeric.split_valid_lines(_numbers(spark, folder))
+    invalid.write.parquet(output)
+    return valid
 
 
 def validate_number_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the valid and quarantine tables; return the quarantine rows.
+    """Write the valid rows, unchanged, and the quarantine; return the quarantine.
 
-    Columns: (line_id, file_path, line_no, line, bad_token).
+    Every row of the table is in exactly one of ``output/valid`` and
+    ``output/quarantined``. Columns: (line_id, file_path, line_no, line, bad_token).
     """
-    _, quarantine = _validated(spark, folder, output)
+    output = (output or new_job_folder(spark, "validated-number-lines")).rstrip("/")
+    write_quarantine(spark, folder, f"{output}/quarantined").write.parquet(f"{output}/valid")
+    quarantine = spark.read.parquet(f"{output}/quarantined")
     return quarantine.select("line_id", "file_path", "line_no", "line", "bad_token")
 
 
@@ -116,7 +102,7 @@ def sort_numbers_valid(spark: SparkSession, folder: str, output: str | None = No
     """Quarantine invalid rows, then write ranked distinct values as ordered
     ``rank<TAB>value`` lines; return them read back in ascending rank."""
     output = (output or new_job_folder(spark, "sort-numbers-valid")).rstrip("/")
-    valid, _ = _validated(spark, folder, f"{output}/validated")
+    valid = write_quarantine(spark, folder, f"{output}/quarantined")
     ranked = numeric.rank_distinct(numeric.valid_values(valid))
     sinks.write_sorted_pairs(ranked, "rank", "value", f"{output}/ranks")
     pairs = sinks.read_pairs(spark, f"{output}/ranks", "rank", "value")
@@ -126,7 +112,7 @@ def sort_numbers_valid(spark: SparkSession, folder: str, output: str | None = No
 def max_number_valid(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine invalid rows, then write ``max<TAB>value`` over the valid ones."""
     output = (output or new_job_folder(spark, "max-number-valid")).rstrip("/")
-    valid, _ = _validated(spark, folder, f"{output}/validated")
+    valid = write_quarantine(spark, folder, f"{output}/quarantined")
     result = numeric.global_max(numeric.line_maxima(valid))
     sinks.write_pairs(result, "label", "max_value", f"{output}/max")
     pairs = sinks.read_pairs(spark, f"{output}/max", "label", "max_value")

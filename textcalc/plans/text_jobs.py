@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textcalc.functions.text import lowercase
-from textcalc.operators import counting, dedup, index, ordering, search, sketches
+from textcalc.operators import counting, dedup, index, ordering, search, sketches, vocabulary
 from textcalc.sources.tables import read_table
 
 TOP_WORDS = 20
@@ -333,3 +333,64 @@ SELECT collection, CAST(pos AS INTEGER) AS pos, word, n FROM (
   FROM ({WORD_COUNT_PER_COLLECTION_SQL}))
 WHERE pos <= {TOP_WORDS_PER_COLLECTION}
 """
+
+
+def search_phrase(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten best documents per query by how often they hold its tokens as an exact phrase."""
+    return search.search_phrase(read_table(spark, folder, "term_queries"), _lines(spark, folder))
+
+
+SEARCH_PHRASE_SQL = """
+WITH asked AS (
+  SELECT query_id, regexp_extract_all(query_text, '[^ \\t\\n\\r\\f]+') AS terms FROM term_queries WHERE query_text IS NOT NULL),
+phrases AS (SELECT DISTINCT terms FROM asked WHERE len(terms) > 0),
+lines AS (SELECT doc_path, regexp_extract_all(line, '[^ \\t\\n\\r\\f]+') AS toks FROM text_lines WHERE line IS NOT NULL),
+starts AS (
+  SELECT terms, doc_path, toks, i FROM lines, range(1, len(toks) + 1) r(i), phrases WHERE toks[i] = terms[1]),
+hits AS (
+  SELECT terms, doc_path, count(*) AS hits FROM starts WHERE toks[i:i + len(terms) - 1] = terms GROUP BY ALL)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, doc_path, hits FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY hits DESC, doc_path) AS rank
+  FROM asked JOIN hits USING (terms))
+WHERE rank <= 10
+"""
+
+
+# --- vocabulary ---------------------------------------------------------------------
+
+
+def suggest_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest indexed term for every searched term that the index lacks."""
+    return vocabulary.suggest_terms(read_table(spark, folder, "term_queries"), _lines(spark, folder))
+
+
+def document_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten terms of each document that are frequent there and rare elsewhere."""
+    return vocabulary.document_keywords(_lines(spark, folder))
+
+
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH tf AS ({TERM_FREQUENCIES_SQL}),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+scored AS (
+  SELECT doc_id AS doc_path, term, tf, df,
+         round(tf * ln((SELECT count(DISTINCT doc_id) FROM tf) / df), 6) AS score
+  FROM tf JOIN df USING (term))
+SELECT doc_path, CAST(rank AS INTEGER) AS rank, term, tf, df, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_path ORDER BY score DESC, term) AS rank FROM scored)
+WHERE rank <= 10
+"""
+
+
+def next_words(spark: SparkSession, folder: str) -> DataFrame:
+    """How often, and how likely, each word follows another."""
+    return vocabulary.next_words(_lines(spark, folder))
+
+
+NEXT_WORDS_SQL = """
+SELECT word, next_word, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY word) AS share
+FROM (SELECT toks[i] AS word, toks[i + 1] AS next_word
+      FROM (SELECT regexp_extract_all(lower(line), '[^ \\t\\n\\r\\f]+') AS toks FROM text_lines WHERE line IS NOT NULL) t,
+           range(1, len(toks)) r(i))
+GROUP BY word, next_word
+"""

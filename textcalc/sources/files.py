@@ -12,6 +12,8 @@ tasks; line numbers are recovered without funnelling a file into one task.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,6 +54,22 @@ def list_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return listed.select(file_doc_id(F.col("uri")).alias("doc_id"))
 
 
+def file_versions(spark: SparkSession, path: str) -> DataFrame:
+    """(doc_id, path, size, modified) of every file with bytes in it, without reading these."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return listed.where(~F.col("_metadata.file_name").rlike("^[_.]")).select(
+        file_doc_id(F.col("_metadata.file_path")).alias("doc_id"),
+        "path",
+        F.col("length").alias("size"),
+        F.col("modificationTime").alias("modified"),
+    )
+
+
+def literal_path(path: str) -> str:
+    """The path of one file, written so that readers see no glob in it."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """(doc_id, line_no, line): ``line_no`` is the 1-based position in the file.
 

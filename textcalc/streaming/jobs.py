@@ -194,15 +194,11 @@ def _number_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
 
 def _validating_sink(quarantine: BatchLog, results: BatchLog, partial) -> "callable":
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Both outputs read the batch; keep it instead of reading the source twice.
-        batch = batch.persist()
-        try:
-            valid, invalid = numeric.split_valid_lines(batch)
-            run = f"batch-{batch_id}"
-            quarantine.commit(invalid, run)
-            results.commit(partial(valid), run)
-        finally:
-            batch.unpersist()
+        # Each output reads the batch's files for itself: a first batch may be the whole table.
+        valid, invalid = numeric.split_valid_lines(batch)
+        run = f"batch-{batch_id}"
+        quarantine.commit(invalid, run)
+        results.commit(partial(valid), run)
 
     return handle
 
