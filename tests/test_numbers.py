@@ -105,7 +105,8 @@ def test_validated_tables_hold_every_row_once(spark, scratch):
     out = os.path.join(scratch, "validated")
     quarantine = number_jobs.validate_number_lines(spark, os.path.join(scratch, "tables"), out)
     assert sorted((r.line_id, r.bad_token) for r in quarantine.collect()) == [(2, None), (3, "x")]
-    valid = spark.read.parquet(os.path.join(out, "status=valid"))
+    valid = spark.read.parquet(os.path.join(out, "valid"))
+    assert valid.columns == df.columns
     assert sorted(r.line_id for r in valid.collect()) == [1, 4, 5]
     result = number_jobs.max_number_valid(spark, os.path.join(scratch, "tables"), os.path.join(scratch, "max"))
     assert [tuple(r) for r in result.collect()] == [("max", 2)]

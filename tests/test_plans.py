@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from tests.conftest import data_dir
+from textcalc.operators import search
 from textcalc.plans import number_jobs, text_jobs
 
 
@@ -30,9 +33,16 @@ def test_rank_window_is_partitioned_by_bucket(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
-def test_search_filters_tokens_before_counting(spark):
-    plan = plan_text(text_jobs.search_any_terms(spark, data_dir("sf0.01")))
-    assert "LeftSemi" in plan
+def test_search_keeps_asked_terms_only_and_spreads_each(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = spark.createDataFrame([], "doc_path string, line string")
+        terms = spark.createDataFrame([], "term string")
+        plan = plan_text(search.asked_term_frequencies(lines, terms))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search(r"Join \[term#\d+, _part#\d+\].*LeftSemi", plan)
 
 
 def _final_plan(df) -> str:
