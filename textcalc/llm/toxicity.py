@@ -150,6 +150,8 @@ def toxicity(
     def chance(df: DataFrame) -> DataFrame:
         return trees.transform(df).withColumn("chance", vector_to_array("probability")[1])
 
-    curve = IsotonicRegression(featuresCol="chance", labelCol="label", predictionCol="score").fit(chance(measured.where("fold = 3")).select("chance", "label"))
+    # Most clean texts get the same chance; each chance counts once, weighted by its texts.
+    judgements = chance(measured.where("fold = 3")).groupBy("chance").agg(F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("texts"))
+    curve = IsotonicRegression(featuresCol="chance", labelCol="label", predictionCol="score", weightCol="texts").fit(judgements)
     scored = curve.transform(chance(with_features(rows, lexicon)).select("doc_id", "key", "held_out", "chance"))
     return scored.select("doc_id", "key", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
