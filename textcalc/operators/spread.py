@@ -18,3 +18,13 @@ def join_spread(rows: DataFrame, lookup: DataFrame, key: str, by: str, how: str
     left = rows.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(PARTS)).cast("int"))
     right = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     return left.join(right, [key, "_part"], how).drop("_part")
+
+
+def dealt_out(rows: DataFrame, *by: str) -> DataFrame:
+    """``rows`` over as many tasks as the session gives to a shuffle, by a hash of ``by``.
+
+    Adaptive execution merges partitions that are small when compressed. Use
+    this for rows that a later join multiplies, so that many tasks share them.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *by)
