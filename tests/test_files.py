@@ -79,6 +79,10 @@ def test_replace_keeps_only_new_lines(spark, scratch):
     new = spark.createDataFrame([("new", 2)], "word string, n long")
     sinks.write_pairs(new, "word", "n", out, replace=True)
     assert [r.value for r in spark.read.text(out).collect()] == ["new\t2"]
+    (aside,) = (name for name in os.listdir(scratch) if name != "out")
+    assert aside.startswith("_replaced-") and aside.endswith("-out")
+    assert sorted(r.value for r in spark.read.text(os.path.join(scratch, aside)).collect()) == ["old\t1", "stale\t9"]
+    assert [r.line for r in files.read_lines(spark, scratch).collect()] == ["new\t2"]
 
 
 def test_sorted_pairs_read_in_byte_order(spark, scratch):

@@ -22,7 +22,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("input", help="input folder or glob")
     parser.add_argument("output", help="output folder")
-    parser.add_argument("--replace", action="store_true", help="replace an existing output folder")
+    parser.add_argument("--replace", action="store_true", help="set an existing output folder aside and take its place")
     return parser.parse_args(argv)
 
 

@@ -2,8 +2,8 @@
 
 Input paths may be folders (read recursively) or globs. Output folders are
 new by default: a job fails before writing if its output exists and leaves
-it untouched. ``replace=True`` replaces an earlier, possibly half-written,
-result. Each job returns its written output read back, parsed into columns.
+it untouched. ``replace=True`` puts the new result in the place of an earlier,
+possibly half-written, one, which is renamed and not deleted. Each job returns its written output read back, parsed into columns.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 The CSV writer would quote keys holding quotes, so lines are built with
 ``concat`` and written with the plain text writer. Existing output is never
-touched unless the caller asks to replace it.
+touched unless the caller asks to replace it, and is then renamed, not deleted.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textcalc.sources.files import read_numbered_lines
+from textcalc.sources.workspace import set_aside
 
 
 def pair_lines(df: DataFrame, key: str, value: str) -> DataFrame:
@@ -21,11 +22,12 @@ def write_pairs(df: DataFrame, key: str, value: str, path: str, replace: bool =
     """Write ``key<TAB>value`` lines to a new folder.
 
     By default the job fails if ``path`` exists and leaves it as it is. With
-    ``replace=True`` an earlier result there, complete or half-written, is
-    replaced, so only the new lines remain.
+    ``replace=True`` an earlier result there, complete or half-written, is set
+    aside under another name, so the folder holds only the new lines.
     """
-    mode = "overwrite" if replace else "errorifexists"
-    pair_lines(df, key, value).write.mode(mode).text(path)
+    if replace:
+        set_aside(df.sparkSession, path)
+    pair_lines(df, key, value).write.text(path)
 
 
 def write_sorted_pairs(
@@ -43,9 +45,9 @@ def write_sorted_pairs(
     and each file's lines in order gives the global order.
     """
     order = order or [F.col(key).asc()]
-    mode = "overwrite" if replace else "errorifexists"
-    ordered = df.orderBy(*order)
-    pair_lines(ordered, key, value).write.mode(mode).text(path)
+    if replace:
+        set_aside(df.sparkSession, path)
+    pair_lines(df.orderBy(*order), key, value).write.text(path)
 
 
 def read_pairs(spark: SparkSession, path: str, key: str = "key", value: str = "value") -> DataFrame:

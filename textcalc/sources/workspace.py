@@ -33,3 +33,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Rename what lies at ``path``, if anything, to ``_replaced-ID-NAME`` beside it.
+
+    Nothing is deleted, and readers of the folder above skip such names.
+    """
+    if not path_exists(spark, path):
+        return
+    jvm = spark.sparkContext._jvm
+    old = jvm.org.apache.hadoop.fs.Path(path)
+    new = jvm.org.apache.hadoop.fs.Path(old.getParent(), f"_replaced-{uuid.uuid4().hex}-{old.getName()}")
+    if not old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(old, new):
+        raise OSError(f"cannot rename {path} to {new}")
