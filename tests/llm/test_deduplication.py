@@ -1,6 +1,8 @@
 """Exact copies, near copies and repeated lines against brute force on small rows."""
 
 import hashlib
+import itertools
+import random
 
 from pyspark.sql import functions as F
 
@@ -43,6 +45,27 @@ def test_near_copies_link_edited_texts_only(spark):
     assert near_copies(docs(spark, [])).count() == 0
 
 
+def test_near_copies_inside_a_template_family_equal_brute_force(spark):
+    # Texts of one template are 0.79 alike; every tenth has a partner that is 0.84 alike.
+    rng = random.Random(1)
+    template = [f"part{i}" for i in range(400)]
+    rows = []
+    for i in range(300):
+        own = [f"own{i}x{j}" for j in range(52)]
+        rows.append((2 * i, " ".join(template + own)))
+        if i % 10 == 0:
+            rows.append((2 * i + 1, " ".join(template + own[:12] + [f"new{i}x{j}" for j in range(40)])))
+    rng.shuffle(rows)
+    sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in rows)}
+    expected = {i: i for i in sets}
+    for a, b in itertools.combinations(sorted(sets), 2):
+        both = len(sets[a] & sets[b])
+        if both >= 0.8 * (len(sets[a]) + len(sets[b]) - both):
+            expected[b] = expected[a]
+    assert sum(i != c for i, c in expected.items()) == 30
+    assert {r.doc_id: r.class_id for r in near_copies(docs(spark, rows)).collect()} == expected
+
+
 def test_components_follow_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (102, 101), (200, 200)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())

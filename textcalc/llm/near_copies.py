@@ -115,8 +115,22 @@ def sketches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
     return rows.mapInArrow(hashed, schema)
 
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """(a, b): each text with the centres of its buckets; ``texts`` has distinct nodes.
+def shingle_sets(texts: DataFrame, asked: DataFrame) -> DataFrame:
+    """``asked``, a stored table of distinct nodes, with the shingles of each; few nodes pick their texts before any are shuffled."""
+    sets = texts.select("node", "shingles")
+    if asked.count() <= MAX_BROADCAST_KEYS:
+        return sets.join(F.broadcast(asked), "node").dropDuplicates(["node"])
+    return sets.dropDuplicates(["node"]).join(asked, "node")
+
+
+def shared_bands(texts: DataFrame) -> DataFrame:
+    """(node, band, wide, n) for every band that more than one text has."""
+    members = texts.dropDuplicates(["node"]).select("node", F.explode(F.arrays_zip("bands", "wide")).alias("b")).select("node", F.col("b.bands").alias("band"), F.col("b.wide").alias("wide"))
+    return join_group_values(members, ["band"], ["node"], F.count(F.lit(1)).alias("n"), where=F.col("n") > 1).checkpoint()
+
+
+def candidates(shared: DataFrame) -> DataFrame:
+    """(a, b): each text with the centres of its buckets.
 
     A bucket holds the texts that share a band. Its centre is the text with
     the most company in all its buckets, since the source of many edited
@@ -124,8 +138,6 @@ def candidates(texts: DataFrame) -> DataFrame:
     of ``wide`` add a centre each. So pairs grow with the number of texts and
     not with the square of a bucket.
     """
-    members = texts.select("node", F.explode(F.arrays_zip("bands", "wide")).alias("b")).select("node", F.col("b.bands").alias("band"), F.col("b.wide").alias("wide"))
-    shared = join_group_values(members, ["band"], ["node"], F.count(F.lit(1)).alias("n"), where=F.col("n") > 1).checkpoint()
     company = shared.groupBy("node").agg(F.sum("n").alias("company"))
     ranked = shared.join(company, "node")
     centre = F.max(F.struct("company", "node")).alias("centre")
@@ -133,12 +145,59 @@ def candidates(texts: DataFrame) -> DataFrame:
     return pairs[0].unionByName(pairs[1]).where("node != centre").select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
 
 
+def remaining_pairs(shared: DataFrame, roots: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """(a, b): all pairs that may be similar among the texts of buckets that hold more than one class.
+
+    ``roots`` names the classes found so far. The shingles of a text are put
+    in one order for all texts: first those that a single class holds, then
+    the others from rare to frequent. Texts x and y with a similarity of t
+    share t / (1 + t) * (|x| + |y|) shingles or more, so the first one they
+    share leaves that many places after it in both. Only pairs that meet at
+    such a shingle are returned, and no similar pair of two classes is left
+    out. What all texts of a template share comes late and joins nothing.
+    """
+    classed = shared.select("node", "band").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    classes = F.min("root").alias("low"), F.max("root").alias("high")
+    several = F.col("low") != F.col("high")
+    open_ = join_group_values(classed, ["band"], ["node"], *classes, where=several).select("node", "root").distinct()
+    # Numbers take half the room of nodes and roots, once for each shingle.
+    open_ = open_.select("node", F.xxhash64("node").alias("id"), F.xxhash64("root").alias("root")).checkpoint()
+    sets = shingle_sets(texts, open_).withColumn("shingles", F.array_distinct("shingles"))
+    sets = sets.select("id", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    held = join_group_values(sets, ["shingle"], ["id"], *classes, F.count(F.lit(1)).alias("n"), where=several)
+    held = held.groupBy("id", "root", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("held"))
+    placed = held.select("id", "root", "size", (F.col("size") - F.size("held")).alias("before"), F.posexplode("held"))
+    placed = placed.select("id", "root", "size", (F.col("before") + F.col("pos")).alias("place"), "col.shingle")
+    # The slack covers rounding.
+    placed = placed.where(F.col("place") <= (1 - least) * F.col("size") + 1e-6).checkpoint()
+
+    longer = placed.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("id", "root", "size", "place")), slot_of("id"))
+    shorter = placed.where(F.col("place") * (1 + least) <= (1 - least) * F.col("size") + 1e-6)
+    shorter = shorter.join(per_slot(longer.groupBy("shingle").agg(slots_used())), "shingle")
+    common = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
+    pairs = (
+        shorter.join(longer, ["shingle", "_slot"])
+        .where((F.col("root") != F.col("root_b")) & (F.struct("size", "id") < F.struct("size_b", "id_b")))
+        .where(common * (1 + least) >= least * (F.col("size") + F.col("size_b")) - 1e-6)
+        .select("id", "id_b").distinct()
+    )
+    pairs = pairs.join(open_.select("id", F.col("node").alias("x")), "id").join(open_.select(F.col("id").alias("id_b"), F.col("node").alias("y")), "id_b")
+    return pairs.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
+
+
+def joined_classes(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots``, a table of node and root, after the pairs a, b of ``links`` have joined some classes."""
+    of = roots.select("node", F.col("root").alias("_root"))
+    for end in ("a", "b"):
+        links = links.join(of.withColumnRenamed("node", end), end, "left").withColumn(end, F.coalesce("_root", end)).drop("_root")
+    merged = components(links).checkpoint()
+    moved = roots.join(merged.select(F.col("node").alias("root"), F.col("root").alias("_new")), "root", "left")
+    return moved.select("node", F.coalesce("_new", "root").alias("root")).unionByName(merged.join(roots, "node", "left_anti"))
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets have a Jaccard similarity of ``least`` or more."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
-    if asked.count() <= MAX_BROADCAST_KEYS:
-        asked = F.broadcast(asked)
-    sets = texts.select("node", "shingles").join(asked, "node").checkpoint()
+    sets = shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()).checkpoint()
     # A centre's set goes to each of the slots that its pairs are dealt over.
     dealt = pairs.withColumn("_slot", slot_of("a"))
     of_b = per_slot(dealt.groupBy("b").agg(slots_used())).join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
@@ -158,9 +217,12 @@ def near_copies(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id", tex
     Null and empty texts are in no class but their own.
     """
     rows = stored(sketches(docs, doc_id, text), "sketches")
-    texts = rows.where(F.col("node").isNotNull()).dropDuplicates(["node"])
-    links = similar_pairs(candidates(texts), texts, least)
-    roots = components(links)
+    texts = rows.where(F.col("node").isNotNull())
+    shared = shared_bands(texts)
+    roots = components(similar_pairs(candidates(shared), texts, least)).checkpoint()
+    more = similar_pairs(remaining_pairs(shared, roots, texts, least).checkpoint(), texts, least).checkpoint()
+    if not more.isEmpty():
+        roots = joined_classes(roots, more)
 
     dealt = rows.select("doc_id", "key", "node", slot_of("doc_id"))
     copies = dealt.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("_first"), F.count(F.lit(1)).alias("_n"), slots_used())
