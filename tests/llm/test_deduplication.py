@@ -66,6 +66,14 @@ def test_near_copies_inside_a_template_family_equal_brute_force(spark):
     assert {r.doc_id: r.class_id for r in near_copies(docs(spark, rows)).collect()} == expected
 
 
+def test_near_copies_may_repeat_a_line_any_number_of_times(spark):
+    rows = []
+    for i in range(20):
+        line, rest = " ".join(f"line{i}x{j}" for j in range(10)), " ".join(f"rest{i}x{j}" for j in range(190))
+        rows += [(2 * i, f"{line} {line} {rest}"), (2 * i + 1, " ".join([line] * 100 + [rest]))]
+    assert {r.doc_id: r.class_id for r in near_copies(docs(spark, rows)).collect()} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_components_follow_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (102, 101), (200, 200)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())

@@ -5,7 +5,8 @@ a Poisson process whose rate is its count in the text. Each arrival falls on
 one of the sketch's components, and a component keeps the element that came
 first. Two texts agree on a component with their probability Jaccard
 similarity. Once every component of a text is taken, elements whose next
-arrival comes later than all of them stop.
+arrival comes later than all of them stop. Texts that repeat a shingle get a
+second sketch with all rates 1, which agrees with the similarity of the sets.
 """
 
 from __future__ import annotations
@@ -77,10 +78,20 @@ def sketch(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, texts: in
     return kept.reshape(texts, size)
 
 
+def banded(kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of every band of some sketches, and those of each band with the one before it."""
+    kept = kept.reshape(len(kept), BANDS, ROWS)
+    band = np.arange(BANDS, dtype=np.uint64)[None, :]
+    for i in range(ROWS):
+        band = mix(band + kept[:, :, i])
+    return band, mix(band + mix(np.roll(band, 1, axis=1)))
+
+
 def sketches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, key, node, shingles, bands, wide): ``node`` is a hash of the text's words, null without words.
 
     ``bands`` are hashes of 4 sketch components each, ``wide`` of 8 that start at the same place.
+    Without repeated shingles the weighted and the plain sketch are the same, and a text has the bands of one.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), document_key(F.col(doc_id), F.col(text)).alias("key"), F.col(text).alias("text"))
     schema = StructType([
@@ -97,17 +108,18 @@ def sketches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
                 texts = [(t or "").lower().split() for t in part.column("text").to_pylist()]
                 nodes = [hashlib.md5(" ".join(w).encode()).digest() if w else None for w in texts]
                 owner, element, count = shingles(texts)
-                kept = sketch(owner, element, count, len(texts), BANDS * ROWS).reshape(len(texts), BANDS, ROWS)
-                band = np.arange(BANDS, dtype=np.uint64)[None, :]
-                for i in range(ROWS):
-                    band = mix(band + kept[:, :, i])
-                wide = mix(band + mix(np.roll(band, 1, axis=1)))
-                every = np.arange(1, len(texts) + 1) * BANDS
+                weighted, wide_weighted = banded(sketch(owner, element, count, len(texts), BANDS * ROWS))
+                repeats = np.bincount(owner[count > 1], minlength=len(texts)) > 0
+                again = repeats[owner]
+                plain, wide_plain = banded(sketch(owner[again], element[again], np.ones(again.sum()), len(texts), BANDS * ROWS))
+                new = np.hstack([np.ones_like(plain, bool), repeats[:, None] & (plain != weighted)])
+                band, wide = np.hstack([weighted, plain])[new], np.hstack([wide_weighted, wide_plain])[new]
+                every = np.cumsum(new.sum(axis=1))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"), part.column("key"), pa.array(nodes, pa.binary()),
                         lists(element.astype(np.uint32).view(np.int32), np.cumsum(np.bincount(owner, minlength=len(texts)))),
-                        lists(band.reshape(-1).view(np.int64), every), lists(wide.reshape(-1).view(np.int64), every),
+                        lists(band.view(np.int64), every), lists(wide.view(np.int64), every),
                     ],
                     names=schema.names,
                 )
