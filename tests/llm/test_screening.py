@@ -61,3 +61,11 @@ def test_article_leaves_out_what_surrounds_it():
     assert article(page) == "A title First & foremost, a bold claim. It goes on, and on. Unclosed, but fine. Next."
     assert article(None) == article("") == article("<nav>Menu</nav>") == ""
     assert article("plain text") == "plain text"
+
+
+def test_article_keeps_small_sections_and_pages_in_named_frames():
+    long, short = "A long part, with much to say. " * 17, "A short part, with less to say. " * 3
+    for frame in ("has-sidebar", "no-sidebar", "page"):
+        page = f"""<body><div class="{frame}"><article><section><p>{long}</p></section><section><h2>More</h2><p>{short}</p></section></article>
+        <div class="sidebar"><p>Weather, today: mild.</p></div></div></body>"""
+        assert article(page) == f"{long}More {short}".strip()

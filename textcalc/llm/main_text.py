@@ -3,7 +3,7 @@
 Every block of a page has a path of tags from the root. Article paragraphs
 share a path that holds much text and much punctuation per block; menus and
 teasers sit on paths with little of either. Paths above a page's own threshold
-mark the content, and the smallest element around it is the article.
+mark the content. The article is that and what shares an element with it.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 RAW = set("script style textarea title noscript iframe xmp".split())
 #: Elements that are never part of an article.
 OUTSIDE = RAW | set("head nav header footer aside form button select menu dialog template svg canvas object audio video".split())
-#: The same, told by a word of an element's class, id or role.
+#: The same, told by a word of an element's class, id or role, unless the element holds most of the page's text.
 OUTSIDE_NAMES = set(
     "ad ads advert adverts advertisement alert aside banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog disqus footer form header login masthead menu modal nav navbar navigation newsletter "
@@ -45,21 +45,20 @@ HOLDERS = {"html", "body", "main", "article", "section", "div", "td", "center"}
 MARKS = re.compile(r"[.,;:!?…、。]")
 
 
-def _outside(tag: str, attributes: str) -> bool:
-    if tag in OUTSIDE:
-        return True
+def _named_outside(tag: str, attributes: str) -> bool:
     if not attributes or tag in FRAMES:
         return False
     named = " ".join(a or b or c for _, a, b, c in NAMES.findall(attributes)).lower()
     return any(w in OUTSIDE_NAMES for w in re.split(r"[^a-z]+", named))
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[int, ...], str, str, int]]:
-    """(holders, path, text, characters in links) of each block that may be content.
+def blocks(page: str) -> Iterator[tuple[tuple[int, ...], str, str, int, tuple[int, ...]]]:
+    """(holders, path, text, characters in links, doubtful) of each block that may be content.
 
-    ``holders`` numbers the elements around the block that can hold an article.
+    ``holders`` numbers the elements around the block that can hold an article,
+    ``doubtful`` those whose names speak against it.
     """
-    stack: list[tuple[str, bool, int]] = []  # tag, outside, number
+    stack: list[tuple[str, bool, int, bool]] = []  # tag, outside, number, doubtful
     parts: list[str] = []
     linked = at = number = 0
 
@@ -67,15 +66,16 @@ def blocks(page: str) -> Iterator[tuple[tuple[int, ...], str, str, int]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            around = tuple(n for tag, _, n in stack if tag in HOLDERS)
-            yield around, "/".join(tag for tag, _, _ in stack if tag not in INLINE), text, min(linked, len(text))
+            around = tuple(n for tag, _, n, _ in stack if tag in HOLDERS)
+            path = "/".join(tag for tag, *_ in stack if tag not in INLINE)
+            yield around, path, text, min(linked, len(text)), tuple(n for _, _, n, doubtful in stack if doubtful)
 
     while at < len(page):
         m = TAG.search(page, at)
         raw = page[at : m.start() if m else len(page)]
-        if raw and not any(out for _, out, _ in stack):
+        if raw and not any(out for _, out, *_ in stack):
             parts.append(raw)
-            if any(tag == "a" for tag, _, _ in stack):
+            if any(tag == "a" for tag, *_ in stack):
                 linked += len(raw)
         if not m:
             break
@@ -104,7 +104,8 @@ def blocks(page: str) -> Iterator[tuple[tuple[int, ...], str, str, int]]:
             elif stack[i][0] in NESTS or stack[i][0] in HOLDERS:
                 break
         number += 1
-        stack.append((tag, _outside(tag, m[3]), number))
+        named = _named_outside(tag, m[3])
+        stack.append((tag, tag in OUTSIDE or named and tag in INLINE, number, named and tag not in INLINE))
     yield from block()
 
 
@@ -119,7 +120,13 @@ def _smooth(values: list[float], reach: int = 2) -> list[float]:
 
 def article(page: str | None) -> str:
     """The article of one page; empty if it has none."""
-    found = list(blocks(page or ""))
+    every = list(blocks(page or ""))
+    held: dict[int, int] = defaultdict(int)
+    for _, _, text, _, doubtful in every:
+        for n in doubtful:
+            held[n] += len(text)
+    half = sum(len(text) for _, _, text, _, _ in every) / 2
+    found = [b[:4] for b in every if all(held[n] > half for n in b[4])]
     totals: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0, 0])
     for _, path, text, linked in found:
         for i, n in enumerate((1, len(text), len(MARKS.findall(text)), linked)):
@@ -144,8 +151,10 @@ def article(page: str | None) -> str:
             weight[n] += len(text)
     size = sum(len(text) for _, _, text, _ in content)
     # Elements are numbered in page order, so the last large one is the innermost.
-    holder = max((n for n, w in weight.items() if 5 * w >= 4 * size), default=None)
-    return " ".join(text for around, _, text, _ in found if holder is None or holder in around)
+    main = max((n for n, w in weight.items() if 5 * w >= 4 * size), default=None)
+    # Content elsewhere brings what stands beside it, such as its headings.
+    direct = {around[-1:] for around, _, _, _ in content}
+    return " ".join(text for around, _, text, _ in found if main in around or around[-1:] in direct)
 
 
 def main_text(pages: DataFrame, page: str = "html") -> DataFrame:
