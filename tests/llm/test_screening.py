@@ -42,6 +42,17 @@ def test_licenses_are_told_from_talk_about_them(spark):
     assert got == {(1, 1, "MIT"), (2, 0, "Apache-2.0"), (6, 0, "GPL")}
 
 
+def test_licenses_do_not_depend_on_the_order_of_documents(spark):
+    prose = [(i, f"The {i}th day was warm and the river ran low between the hills.") for i in range(2500)]
+    signs = [(i, f"Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated files for garden {i}.") for i in range(2500, 5000)]
+    notice = [(5000, "Released under the MIT License.")]
+    found = [
+        {(r.doc_id, r.family) for r in licenses(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()}
+        for rows in (prose + signs + notice, signs + prose + notice)
+    ]
+    assert found == [{(5000, "MIT")}] * 2
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up texts: the insults are common ones, the rest is filler.
     rows = [(i, f"you are such a stupid idiot number{i}" if i % 3 == 0 else f"what a calm and pleasant morning number{i}") for i in range(300)]

@@ -28,12 +28,14 @@ def paragraphs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     return docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line", "paragraph"))
 
 
-def train(ordinary: DataFrame) -> tuple[PipelineModel, float]:
-    """(model, least probability) from the known notices and ``ordinary`` paragraphs.
-
-    Notices are learned whole and by halves. One in three ordinary paragraphs
-    is kept back: the least probability for a family is the one that 99 in 100
-    of them stay below, and 0.5 at least.
+def train(ordinary: DataFrame, most: int) -> tuple[PipelineModel, float]:
+    """(model, least probability) from the known notices and ``ordinary``, the (doc_id, line, paragraph) without notices.
+
+    Notices are learned whole and by halves, ordinary language from ``most``
+    paragraphs at most, which a hash picks from the whole table. The least
+    probability for a family is the one that 99 in 100 of all other ordinary
+    paragraphs stay below, and 0.5 at least. One in three is never learned,
+    so that small tables have others too.
     """
     spark = ordinary.sparkSession
     known = []
@@ -42,15 +44,16 @@ def train(ordinary: DataFrame) -> tuple[PipelineModel, float]:
             w = notice.split()
             known += [(float(label), " ".join(part)) for part in (w, w[: len(w) * 2 // 3], w[len(w) // 3 :])]
     notices = spark.createDataFrame(known, "label double, paragraph string").withColumn("words", words(F.col("paragraph")))
-    plain = ordinary.select(F.lit(float(NONE)).alias("label"), "paragraph", words(F.col("paragraph")).alias("words"))
     kept_back = F.pmod(F.xxhash64("paragraph"), F.lit(3)) == 0
+    learned = ordinary.where(~kept_back).orderBy(F.xxhash64("doc_id", "line", "paragraph")).limit(most).select("paragraph").checkpoint()
+    others = ordinary.select("paragraph").join(F.broadcast(learned.distinct()), "paragraph", "left_anti")
     pairs = NGram(n=2, inputCol="words", outputCol="pairs")
     counts = CountVectorizer(inputCol="pairs", outputCol="features", binary=True).fit(pairs.transform(notices))
-    rows = notices.unionByName(plain.where(~kept_back))
+    rows = notices.unionByName(learned.select(F.lit(float(NONE)).alias("label"), "paragraph", words(F.col("paragraph")).alias("words")))
     fitted = LogisticRegression(regParam=0.002, elasticNetParam=0.5, maxIter=60).fit(counts.transform(pairs.transform(rows)))
     model = PipelineModel([pairs, counts, fitted])
     best = F.array_max(F.slice(vector_to_array("probability"), 1, NONE))
-    level = model.transform(plain.where(kept_back)).agg(F.percentile(best, 0.99)).first()[0]
+    level = model.transform(others.select(words(F.col("paragraph")).alias("words"))).agg(F.percentile_approx(best, 0.99)).first()[0]
     return model, max(0.5, level or 0.0)
 
 
@@ -67,8 +70,8 @@ def licenses(docs: DataFrame, ordinary_paragraphs: int = 2000, least_overlap: fl
     lines of the documents that hold no word of licensing.
     """
     every = paragraphs(docs, doc_id, text)
-    ordinary = every.where(~F.col("paragraph").rlike(r"(?i)licen[cs]|copyright|\bcc\b|\bgpl\b|rights reserved|public domain")).select("paragraph")
-    model, level = train(ordinary.limit(ordinary_paragraphs).checkpoint())
+    ordinary = every.where(~F.col("paragraph").rlike(r"(?i)licen[cs]|copyright|\bcc\b|\bgpl\b|rights reserved|public domain"))
+    model, level = train(ordinary, ordinary_paragraphs)
 
     chances = F.slice(vector_to_array("probability"), 1, NONE)
     scored = model.transform(every.withColumn("words", words(F.col("paragraph")))).select("doc_id", "line", "paragraph", "pairs", chances.alias("chances"))
