@@ -58,13 +58,15 @@ def join_group_values(rows: DataFrame, keys: list[str], identity: list[str], *va
 
     Aggregates combine on the map side, and the rows of a group meet them
     under up to ``SLOTS`` join keys, so a group that holds a third of all rows
-    is handled by many tasks. Rows with a null key are not joined.
+    is handled by many tasks. Rows with a null key are not joined. Groups are
+    merged, not broadcast: jobs with many such joins would otherwise pile up
+    broadcasts on the driver.
     """
     dealt = rows.withColumn("_slot", slot_of(*identity))
     groups = dealt.groupBy(*keys).agg(*values, slots_used())
     if where is not None:
         groups = groups.where(where)
-    return dealt.join(per_slot(groups), [*keys, "_slot"]).drop("_slot")
+    return dealt.join(per_slot(groups).hint("merge"), [*keys, "_slot"]).drop("_slot")
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 2_000_000) -> Iterator[pa.RecordBatch]:

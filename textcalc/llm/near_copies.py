@@ -132,7 +132,7 @@ def shingle_sets(texts: DataFrame, asked: DataFrame) -> DataFrame:
     sets = texts.select("node", "shingles")
     if asked.count() <= MAX_BROADCAST_KEYS:
         return sets.join(F.broadcast(asked), "node").dropDuplicates(["node"])
-    return sets.dropDuplicates(["node"]).join(asked, "node")
+    return sets.dropDuplicates(["node"]).join(asked.hint("merge"), "node")
 
 
 def shared_bands(texts: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def candidates(shared: DataFrame) -> DataFrame:
     not with the square of a bucket.
     """
     company = shared.groupBy("node").agg(F.sum("n").alias("company"))
-    ranked = shared.join(company, "node")
+    ranked = shared.join(company.hint("merge"), "node")
     centre = F.max(F.struct("company", "node")).alias("centre")
     pairs = [join_group_values(ranked, [bucket], ["node"], centre).select("node", F.col("centre.node").alias("centre")) for bucket in ("band", "wide")]
     return pairs[0].unionByName(pairs[1]).where("node != centre").select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
@@ -168,7 +168,7 @@ def remaining_pairs(shared: DataFrame, roots: DataFrame, texts: DataFrame, least
     such a shingle are returned, and no similar pair of two classes is left
     out. What all texts of a template share comes late and joins nothing.
     """
-    classed = shared.select("node", "band").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    classed = shared.select("node", "band").join(roots.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = F.min("root").alias("low"), F.max("root").alias("high")
     several = F.col("low") != F.col("high")
     open_ = join_group_values(classed, ["band"], ["node"], *classes, where=several).select("node", "root").distinct()
@@ -185,15 +185,16 @@ def remaining_pairs(shared: DataFrame, roots: DataFrame, texts: DataFrame, least
 
     longer = placed.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("id", "root", "size", "place")), slot_of("id"))
     shorter = placed.where(F.col("place") * (1 + least) <= (1 - least) * F.col("size") + 1e-6)
-    shorter = shorter.join(per_slot(longer.groupBy("shingle").agg(slots_used())), "shingle")
+    shorter = shorter.join(per_slot(longer.groupBy("shingle").agg(slots_used())).hint("merge"), "shingle")
     common = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
     pairs = (
-        shorter.join(longer, ["shingle", "_slot"])
+        shorter.join(longer.hint("merge"), ["shingle", "_slot"])
         .where((F.col("root") != F.col("root_b")) & (F.struct("size", "id") < F.struct("size_b", "id_b")))
         .where(common * (1 + least) >= least * (F.col("size") + F.col("size_b")) - 1e-6)
         .select("id", "id_b").distinct()
     )
-    pairs = pairs.join(open_.select("id", F.col("node").alias("x")), "id").join(open_.select(F.col("id").alias("id_b"), F.col("node").alias("y")), "id_b")
+    first, second = open_.select("id", F.col("node").alias("x")), open_.select(F.col("id").alias("id_b"), F.col("node").alias("y"))
+    pairs = pairs.join(first.hint("merge"), "id").join(second.hint("merge"), "id_b")
     return pairs.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
 
 
@@ -201,10 +202,10 @@ def joined_classes(roots: DataFrame, links: DataFrame) -> DataFrame:
     """``roots``, a table of node and root, after the pairs a, b of ``links`` have joined some classes."""
     of = roots.select("node", F.col("root").alias("_root"))
     for end in ("a", "b"):
-        links = links.join(of.withColumnRenamed("node", end), end, "left").withColumn(end, F.coalesce("_root", end)).drop("_root")
+        links = links.join(of.withColumnRenamed("node", end).hint("merge"), end, "left").withColumn(end, F.coalesce("_root", end)).drop("_root")
     merged = components(links).checkpoint()
-    moved = roots.join(merged.select(F.col("node").alias("root"), F.col("root").alias("_new")), "root", "left")
-    return moved.select("node", F.coalesce("_new", "root").alias("root")).unionByName(merged.join(roots, "node", "left_anti"))
+    moved = roots.join(merged.select(F.col("node").alias("root"), F.col("root").alias("_new")).hint("merge"), "root", "left")
+    return moved.select("node", F.coalesce("_new", "root").alias("root")).unionByName(merged.join(roots.hint("merge"), "node", "left_anti"))
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -212,11 +213,11 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame
     sets = shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()).checkpoint()
     # A centre's set goes to each of the slots that its pairs are dealt over.
     dealt = pairs.withColumn("_slot", slot_of("a"))
-    of_b = per_slot(dealt.groupBy("b").agg(slots_used())).join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
-    dealt = dealt.join(of_b, ["b", "_slot"]).withColumn("_slot", slot_of("b"))
-    of_a = per_slot(pairs.withColumn("_slot", slot_of("b")).groupBy("a").agg(slots_used())).join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
+    of_b = per_slot(dealt.groupBy("b").agg(slots_used())).join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")).hint("merge"), "b")
+    dealt = dealt.join(of_b.hint("merge"), ["b", "_slot"]).withColumn("_slot", slot_of("b"))
+    of_a = per_slot(pairs.withColumn("_slot", slot_of("b")).groupBy("a").agg(slots_used())).join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")).hint("merge"), "a")
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return dealt.join(of_a, ["a", "_slot"]).where(both >= least * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
+    return dealt.join(of_a.hint("merge"), ["a", "_slot"]).where(both >= least * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
 
 def near_copies(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -238,12 +239,12 @@ def near_copies(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id", tex
 
     dealt = rows.select("doc_id", "key", "node", slot_of("doc_id"))
     copies = dealt.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("_first"), F.count(F.lit(1)).alias("_n"), slots_used())
-    classed = copies.join(roots, "node", "left").select(
+    classed = copies.join(roots.hint("merge"), "node", "left").select(
         F.col("node").alias("_node"), F.coalesce("root", "node").alias("_root"), "_first", "_n", F.col("_slots").alias("_used")
     )
     named = join_group_values(classed, ["_root"], ["_node"], F.min("_first").alias("class_id"), F.sum("_n").alias("class_size"))
     named = per_slot(named.select(F.col("_node").alias("node"), "class_id", "class_size", F.col("_used").alias("_slots")))
-    return dealt.join(named, ["node", "_slot"], "left").select(
+    return dealt.join(named.hint("merge"), ["node", "_slot"], "left").select(
         "doc_id",
         "key",
         F.coalesce("class_id", "doc_id").alias("class_id"),
