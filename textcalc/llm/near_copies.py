@@ -26,7 +26,7 @@ from textcalc.llm.components import components
 
 SHINGLE = 5
 BANDS, ROWS = 20, 4
-#: Up to this many 16-byte keys are broadcast; more are joined by a shuffle.
+#: Up to this many 8-byte keys are broadcast; more are joined by a shuffle.
 MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -88,14 +88,14 @@ def banded(kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, key, node, shingles, bands, wide): ``node`` is a hash of the text's words, null without words.
+    """(doc_id, key, row, node, shingles, bands, wide): ``row`` is unique, ``node`` a hash of the text's words, null without words.
 
     ``bands`` are hashes of 4 sketch components each, ``wide`` of 8 that start at the same place.
     Without repeated shingles the weighted and the plain sketch are the same, and a text has the bands of one.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), document_key(F.col(doc_id), F.col(text)).alias("key"), F.col(text).alias("text"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), document_key(F.col(doc_id), F.col(text)).alias("key"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
     schema = StructType([
-        rows.schema["doc_id"], rows.schema["key"], StructField("node", BinaryType()), StructField("shingles", ArrayType(IntegerType())),
+        rows.schema["doc_id"], rows.schema["key"], rows.schema["row"], StructField("node", BinaryType()), StructField("shingles", ArrayType(IntegerType())),
         StructField("bands", ArrayType(LongType())), StructField("wide", ArrayType(LongType())),
     ])
 
@@ -117,7 +117,7 @@ def sketches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
                 every = np.cumsum(new.sum(axis=1))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part.column("doc_id"), part.column("key"), pa.array(nodes, pa.binary()),
+                        part.column("doc_id"), part.column("key"), part.column("row"), pa.array(nodes, pa.binary()),
                         lists(element.astype(np.uint32).view(np.int32), np.cumsum(np.bincount(owner, minlength=len(texts)))),
                         lists(band.view(np.int64), every), lists(wide.view(np.int64), every),
                     ],
@@ -127,18 +127,19 @@ def sketches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
     return rows.mapInArrow(hashed, schema)
 
 
-def shingle_sets(texts: DataFrame, asked: DataFrame) -> DataFrame:
-    """``asked``, a stored table of distinct nodes, with the shingles of each; few nodes pick their texts before any are shuffled."""
-    sets = texts.select("node", "shingles")
-    if asked.count() <= MAX_BROADCAST_KEYS:
-        return sets.join(F.broadcast(asked), "node").dropDuplicates(["node"])
-    return sets.dropDuplicates(["node"]).join(asked.hint("merge"), "node")
+def shingle_sets(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """``asked``, a checkpointed table with distinct ids, with the shingles of each; few ids pick their rows before any are shuffled."""
+    sets = rows.select(F.col("row").alias("id"), "shingles")
+    return sets.join(F.broadcast(asked) if asked.count() <= MAX_BROADCAST_KEYS else asked.hint("merge"), "id")
 
 
-def shared_bands(texts: DataFrame) -> DataFrame:
-    """(node, band, wide, n) for every band that more than one text has."""
-    members = texts.dropDuplicates(["node"]).select("node", F.explode(F.arrays_zip("bands", "wide")).alias("b")).select("node", F.col("b.bands").alias("band"), F.col("b.wide").alias("wide"))
-    return join_group_values(members, ["band"], ["node"], F.count(F.lit(1)).alias("n"), where=F.col("n") > 1).checkpoint()
+def shared_bands(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """(id, band, wide, company) for every band that more than one text has; ``company`` counts the texts in all bands of a text."""
+    bands = rows.select(F.col("row").alias("id"), F.arrays_zip("bands", "wide").alias("b")).join(copies.select("id").hint("merge"), "id")
+    members = bands.select("id", F.explode("b").alias("b")).select("id", F.col("b.bands").alias("band"), F.col("b.wide").alias("wide"))
+    shared = join_group_values(members, ["band"], ["id"], F.count(F.lit(1)).alias("n"), where=F.col("n") > 1).checkpoint()
+    company = shared.groupBy("id").agg(F.sum("n").alias("company"))
+    return shared.drop("n").join(company.hint("merge"), "id").checkpoint()
 
 
 def candidates(shared: DataFrame) -> DataFrame:
@@ -150,14 +151,12 @@ def candidates(shared: DataFrame) -> DataFrame:
     of ``wide`` add a centre each. So pairs grow with the number of texts and
     not with the square of a bucket.
     """
-    company = shared.groupBy("node").agg(F.sum("n").alias("company"))
-    ranked = shared.join(company.hint("merge"), "node")
-    centre = F.max(F.struct("company", "node")).alias("centre")
-    pairs = [join_group_values(ranked, [bucket], ["node"], centre).select("node", F.col("centre.node").alias("centre")) for bucket in ("band", "wide")]
-    return pairs[0].unionByName(pairs[1]).where("node != centre").select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
+    buckets = shared.select("id", "company", F.explode(F.array("band", "wide")).alias("bucket"))
+    centred = join_group_values(buckets, ["bucket"], ["id"], F.max(F.struct("company", "id")).alias("centre")).select("id", F.col("centre.id").alias("centre"))
+    return centred.where("id != centre").select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct()
 
 
-def remaining_pairs(shared: DataFrame, roots: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+def remaining_pairs(shared: DataFrame, roots: DataFrame, rows: DataFrame, least: float) -> DataFrame:
     """(a, b): all pairs that may be similar among the texts of buckets that hold more than one class.
 
     ``roots`` names the classes found so far. The shingles of a text are put
@@ -168,13 +167,11 @@ def remaining_pairs(shared: DataFrame, roots: DataFrame, texts: DataFrame, least
     such a shingle are returned, and no similar pair of two classes is left
     out. What all texts of a template share comes late and joins nothing.
     """
-    classed = shared.select("node", "band").join(roots.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    classed = shared.select("id", "band").join(roots.hint("merge"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     classes = F.min("root").alias("low"), F.max("root").alias("high")
     several = F.col("low") != F.col("high")
-    open_ = join_group_values(classed, ["band"], ["node"], *classes, where=several).select("node", "root").distinct()
-    # Numbers take half the room of nodes and roots, once for each shingle.
-    open_ = open_.select("node", F.xxhash64("node").alias("id"), F.xxhash64("root").alias("root")).checkpoint()
-    sets = shingle_sets(texts, open_).withColumn("shingles", F.array_distinct("shingles"))
+    open_ = join_group_values(classed, ["band"], ["id"], *classes, where=several).select("id", "root").distinct().checkpoint()
+    sets = shingle_sets(rows, open_).withColumn("shingles", F.array_distinct("shingles"))
     sets = sets.select("id", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     held = join_group_values(sets, ["shingle"], ["id"], *classes, F.count(F.lit(1)).alias("n"), where=several)
     held = held.groupBy("id", "root", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("held"))
@@ -187,37 +184,36 @@ def remaining_pairs(shared: DataFrame, roots: DataFrame, texts: DataFrame, least
     shorter = placed.where(F.col("place") * (1 + least) <= (1 - least) * F.col("size") + 1e-6)
     shorter = shorter.join(per_slot(longer.groupBy("shingle").agg(slots_used())).hint("merge"), "shingle")
     common = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
-    pairs = (
+    return (
         shorter.join(longer.hint("merge"), ["shingle", "_slot"])
         .where((F.col("root") != F.col("root_b")) & (F.struct("size", "id") < F.struct("size_b", "id_b")))
         .where(common * (1 + least) >= least * (F.col("size") + F.col("size_b")) - 1e-6)
-        .select("id", "id_b").distinct()
+        .select(F.greatest("id", "id_b").alias("a"), F.least("id", "id_b").alias("b")).distinct()
     )
-    first, second = open_.select("id", F.col("node").alias("x")), open_.select(F.col("id").alias("id_b"), F.col("node").alias("y"))
-    pairs = pairs.join(first.hint("merge"), "id").join(second.hint("merge"), "id_b")
-    return pairs.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
 
 
 def joined_classes(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """``roots``, a table of node and root, after the pairs a, b of ``links`` have joined some classes."""
-    of = roots.select("node", F.col("root").alias("_root"))
+    """``roots``, a table of id and root, after the pairs a, b of ``links`` have joined some classes."""
+    of = roots.select("id", F.col("root").alias("_root"))
     for end in ("a", "b"):
-        links = links.join(of.withColumnRenamed("node", end).hint("merge"), end, "left").withColumn(end, F.coalesce("_root", end)).drop("_root")
-    merged = components(links).checkpoint()
-    moved = roots.join(merged.select(F.col("node").alias("root"), F.col("root").alias("_new")).hint("merge"), "root", "left")
-    return moved.select("node", F.coalesce("_new", "root").alias("root")).unionByName(merged.join(roots.hint("merge"), "node", "left_anti"))
+        links = links.join(of.withColumnRenamed("id", end).hint("merge"), end, "left").withColumn(end, F.coalesce("_root", end)).drop("_root")
+    merged = components(links).withColumnRenamed("node", "id").checkpoint()
+    moved = roots.join(merged.select(F.col("id").alias("root"), F.col("root").alias("_new")).hint("merge"), "root", "left")
+    return moved.select("id", F.coalesce("_new", "root").alias("root")).unionByName(merged.join(roots.hint("merge"), "id", "left_anti"))
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose shingle sets have a Jaccard similarity of ``least`` or more."""
-    sets = shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()).checkpoint()
+def similar_pairs(pairs: DataFrame, rows: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b), a checkpointed table, whose shingle sets have a Jaccard similarity of ``least`` or more."""
+    sets = shingle_sets(rows, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()).checkpoint()
     # A centre's set goes to each of the slots that its pairs are dealt over.
-    dealt = pairs.withColumn("_slot", slot_of("a"))
-    of_b = per_slot(dealt.groupBy("b").agg(slots_used())).join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")).hint("merge"), "b")
-    dealt = dealt.join(of_b.hint("merge"), ["b", "_slot"]).withColumn("_slot", slot_of("b"))
-    of_a = per_slot(pairs.withColumn("_slot", slot_of("b")).groupBy("a").agg(slots_used())).join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")).hint("merge"), "a")
+    dealt = pairs
+    for end, other in (("b", "a"), ("a", "b")):
+        dealt = dealt.withColumn("_slot", slot_of(other))
+        used = per_slot(pairs.withColumn("_slot", slot_of(other)).groupBy(end).agg(slots_used()))
+        of = used.join(sets.select(F.col("id").alias(end), F.col("shingles").alias(f"of_{end}")).hint("merge"), end)
+        dealt = dealt.join(of.hint("merge"), [end, "_slot"]).drop("_slot")
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return dealt.join(of_a.hint("merge"), ["a", "_slot"]).where(both >= least * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
+    return dealt.where(both >= least * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
 
 def near_copies(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -230,19 +226,20 @@ def near_copies(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id", tex
     Null and empty texts are in no class but their own.
     """
     rows = stored(sketches(docs, doc_id, text), "sketches")
-    texts = rows.where(F.col("node").isNotNull())
-    shared = shared_bands(texts)
-    roots = components(similar_pairs(candidates(shared), texts, least)).checkpoint()
-    more = similar_pairs(remaining_pairs(shared, roots, texts, least).checkpoint(), texts, least).checkpoint()
+    dealt = rows.select("doc_id", "key", "node", "row", slot_of("doc_id"))
+    # Of equal texts, the one in the first row stands for all.
+    first = F.min("row").alias("id"), F.min("doc_id").alias("_first"), F.count(F.lit(1)).alias("_n")
+    copies = dealt.where(F.col("node").isNotNull()).groupBy("node").agg(*first, slots_used()).checkpoint()
+    shared = shared_bands(rows, copies)
+    roots = components(similar_pairs(candidates(shared).checkpoint(), rows, least)).withColumnRenamed("node", "id").checkpoint()
+    more = similar_pairs(remaining_pairs(shared, roots, rows, least).checkpoint(), rows, least).checkpoint()
     if not more.isEmpty():
-        roots = joined_classes(roots, more)
+        roots = joined_classes(roots, more).checkpoint()
 
-    dealt = rows.select("doc_id", "key", "node", slot_of("doc_id"))
-    copies = dealt.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("_first"), F.count(F.lit(1)).alias("_n"), slots_used())
-    classed = copies.join(roots.hint("merge"), "node", "left").select(
-        F.col("node").alias("_node"), F.coalesce("root", "node").alias("_root"), "_first", "_n", F.col("_slots").alias("_used")
+    classed = copies.join(roots.hint("merge"), "id", "left").select(
+        "id", F.col("node").alias("_node"), F.coalesce("root", "id").alias("_root"), "_first", "_n", F.col("_slots").alias("_used")
     )
-    named = join_group_values(classed, ["_root"], ["_node"], F.min("_first").alias("class_id"), F.sum("_n").alias("class_size"))
+    named = join_group_values(classed, ["_root"], ["id"], F.min("_first").alias("class_id"), F.sum("_n").alias("class_size"))
     named = per_slot(named.select(F.col("_node").alias("node"), "class_id", "class_size", F.col("_used").alias("_slots")))
     return dealt.join(named.hint("merge"), ["node", "_slot"], "left").select(
         "doc_id",
