@@ -69,6 +69,13 @@ def join_group_values(rows: DataFrame, keys: list[str], identity: list[str], *va
     return dealt.join(per_slot(groups).hint("merge"), [*keys, "_slot"]).drop("_slot")
 
 
+def join_dealt(rows: DataFrame, lookup: DataFrame, keys: list[str], identity: list[str]) -> DataFrame:
+    """``rows`` joined with ``lookup``, which has one row for each key; the rows of a frequent key meet it in up to ``SLOTS`` tasks."""
+    dealt = rows.withColumn("_slot", slot_of(*identity))
+    used = dealt.groupBy(*keys).agg(slots_used())
+    return dealt.join(per_slot(lookup.join(used.hint("merge"), keys)).hint("merge"), [*keys, "_slot"]).drop("_slot")
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the texts of ``column`` take ``most`` bytes, or are a single text."""
     for batch in batches:

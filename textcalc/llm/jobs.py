@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textcalc.llm.byte_pairs import decode_ids, encode_texts
 from textcalc.llm.contamination import contamination
 from textcalc.llm.exact_copies import exact_copies
 from textcalc.llm.language_model import score_texts
@@ -81,3 +84,16 @@ def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies that each document is in."""
     return near_copies(_table(spark, folder, "documents")).drop("key")
+
+
+def encode_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to.
+
+    ``tokenizer`` is a byte-level tokenizer's file, by default the English one in ``$TOKENIZER_DIR``.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    found = decode_ids(encode_texts(_table(spark, folder, "documents"), path), path)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
