@@ -15,7 +15,7 @@ from textcalc.llm.licenses import licenses
 from textcalc.llm.main_text import main_text
 from textcalc.llm.mixing import mix_sources
 from textcalc.llm.near_copies import near_copies
-from textcalc.llm.repeated_lines import cut_repeated_lines
+from textcalc.llm.repeated_passages import cut_repeated_passages
 from textcalc.llm.sharding import assign_shards
 from textcalc.llm.toxicity import toxicity
 from textcalc.sources.tables import table_path
@@ -30,9 +30,9 @@ def held_out(one_in: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % one_in == 0
 
 
-def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that an earlier one holds, and where those were."""
-    return cut_repeated_lines(_table(spark, folder, "documents"))
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds, and where those were."""
+    return cut_repeated_passages(_table(spark, folder, "documents"))
 
 
 def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
