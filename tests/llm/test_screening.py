@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from textcalc.llm.contamination import contamination, proximity_matches, word_lists, words
 from textcalc.llm.licenses import licenses
-from textcalc.llm.main_text import article
+from textcalc.llm.main_text import article, main_text
 from textcalc.llm.toxicity import toxicity
 
 ITEM = [f"term{i}" for i in range(20)]
@@ -80,3 +80,21 @@ def test_article_keeps_small_sections_and_pages_in_named_frames():
         page = f"""<body><div class="{frame}"><article><section><p>{long}</p></section><section><h2>More</h2><p>{short}</p></section></article>
         <div class="sidebar"><p>Weather, today: mild.</p></div></div></body>"""
         assert article(page) == f"{long}More {short}".strip()
+
+
+def test_article_leaves_long_adverts_and_comments_and_keeps_the_rest():
+    # Made-up pages whose adverts and comments are longer than the article.
+    advert, comments = "Buy it, now. Buy two, then. " * 60, "<p>I think so, too. Really, I do.</p>" * 60
+    page = f"""<body class="page"><div class="ad">{advert}</div><div class="has-sidebar"><article class="post"><h1>News</h1><p>It rained, again.</p>
+    <p class="share-price">Shares fell, by a lot.</p><ul><li><a href="a">a source</a></li><li><a href="b">and one more</a></li></ul></article>
+    <section id="comments"><article class="comment">{comments}</article></section></div></body>"""
+    assert article(page) == "News It rained, again. Shares fell, by a lot. a source and one more"
+    plain = f"""<div class="banner">{advert}</div><div class="no-sidebar"><h1>News</h1><p>{"It rained, again. " * 200}</p></div>"""
+    assert article(plain) == ("News " + "It rained, again. " * 200).strip()
+
+
+def test_pages_on_a_table(spark):
+    rows = [(1, "<article><p>Text, here.</p></article>", "x"), (1, "<article><p>Text, here.</p></article>", "x"), (2, None, "x"), (3, "", None), (4, "<p>" + "Long, text. " * 50_000, "x")]
+    pages = spark.createDataFrame(rows, "page_id long, html string, main_text string")
+    assert sorted((r.page_id, len(r.main_text)) for r in main_text(pages).collect()) == [(1, 11), (1, 11), (2, 0), (3, 0), (4, 599_999)]
+    assert main_text(pages.limit(0)).count() == 0

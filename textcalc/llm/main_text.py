@@ -13,6 +13,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 RAW = set("script style textarea title noscript iframe xmp".split())
 #: Elements that are never part of an article.
 OUTSIDE = RAW | set("head nav header footer aside form button select menu dialog template svg canvas object audio video".split())
-#: The same, told by a word of an element's class, id or role, unless the element holds most of the page's text.
+#: The same, told by a word of an element's class, id or role, unless the element wraps the article.
 OUTSIDE_NAMES = set(
     "ad ads advert adverts advertisement alert aside banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog disqus footer form header login masthead menu modal nav navbar navigation newsletter "
@@ -36,7 +37,11 @@ OUTSIDE_NAMES = set(
     "sponsored subscribe subscription teaser toolbar widget".split()
 )
 #: Page frames carry names such as "has-sidebar" that tell about their content.
-FRAMES = {"html", "body", "main", "article"}
+FRAMES = {"html", "body", "main"}
+#: Elements that pages use for comments as well; only a name that begins like this speaks against them.
+COMMENTS = set("comment comments replies reply respond".split())
+#: What they hold is often named after its subject, as in "share-price", so only a whole name speaks against them.
+WORDED = set("p h1 h2 h3 h4 h5 h6 li dt dd td th blockquote pre figcaption".split()) | set(INLINE)
 #: An opening tag ends these elements if they are open and not wrapped in one of the second set.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 NESTS = {"ul", "ol", "dl", "table"}
@@ -45,19 +50,37 @@ HOLDERS = {"html", "body", "main", "article", "section", "div", "td", "center"}
 MARKS = re.compile(r"[.,;:!?…、。]")
 
 
+class Block(NamedTuple):
+    """A piece of text that may be content, and the elements around it by number.
+
+    ``holders`` can hold an article, ``articles`` claim to be one, the names of
+    ``doubtful`` speak against them, and ``frames`` are those of them that have
+    an article or a main heading between them and the text.
+    """
+
+    holders: tuple[int, ...]
+    articles: tuple[int, ...]
+    path: str
+    text: str
+    linked: int
+    doubtful: tuple[int, ...]
+    frames: tuple[int, ...]
+    titled: bool
+
+
 def _named_outside(tag: str, attributes: str) -> bool:
     if not attributes or tag in FRAMES:
         return False
-    named = " ".join(a or b or c for _, a, b, c in NAMES.findall(attributes)).lower()
-    return any(w in OUTSIDE_NAMES for w in re.split(r"[^a-z]+", named))
+    names = " ".join(a or b or c for _, a, b, c in NAMES.findall(attributes)).lower().split()
+    if tag == "article":
+        return any(n in OUTSIDE_NAMES or re.split(r"[^a-z]+", n)[0] in COMMENTS for n in names)
+    if tag in WORDED:
+        return any(n in OUTSIDE_NAMES for n in names)
+    return any(w in OUTSIDE_NAMES for n in names for w in re.split(r"[^a-z]+", n))
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[int, ...], str, str, int, tuple[int, ...]]]:
-    """(holders, path, text, characters in links, doubtful) of each block that may be content.
-
-    ``holders`` numbers the elements around the block that can hold an article,
-    ``doubtful`` those whose names speak against it.
-    """
+def blocks(page: str) -> Iterator[Block]:
+    """The blocks of a page in order, without those in elements that never belong to an article."""
     stack: list[tuple[str, bool, int, bool]] = []  # tag, outside, number, doubtful
     parts: list[str] = []
     linked = at = number = 0
@@ -66,9 +89,14 @@ def blocks(page: str) -> Iterator[tuple[tuple[int, ...], str, str, int, tuple[in
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            around = tuple(n for tag, _, n, _ in stack if tag in HOLDERS)
-            path = "/".join(tag for tag, *_ in stack if tag not in INLINE)
-            yield around, path, text, min(linked, len(text)), tuple(n for _, _, n, doubtful in stack if doubtful)
+            numbers = tuple(n for tag, _, n, _ in stack if tag in HOLDERS)
+            claims = [i for i, (tag, _, _, doubtful) in enumerate(stack) if tag in ("article", "main") and not doubtful]
+            heading = next((i for i, (tag, *_) in enumerate(stack) if tag == "h1"), None)
+            within = claims[0] if claims else heading or 0
+            yield Block(
+                numbers, tuple(stack[i][2] for i in claims), "/".join(tag for tag, *_ in stack if tag not in INLINE), text, min(linked, len(text)),
+                tuple(n for _, _, n, doubtful in stack if doubtful), tuple(n for _, _, n, doubtful in stack[:within] if doubtful), heading is not None,
+            )
 
     while at < len(page):
         m = TAG.search(page, at)
@@ -118,20 +146,31 @@ def _smooth(values: list[float], reach: int = 2) -> list[float]:
     ]
 
 
+def _undoubted(every: list[Block]) -> list[Block]:
+    """The blocks outside of elements that are named after something else than an article, unless they wrap one."""
+    first = next((b for b in every if b.articles), None)
+    if first:
+        wraps = set(first.frames)
+    else:
+        # Without any article element, the one that holds most of the text and the page's heading, if it has one, does.
+        held: dict[int, int] = defaultdict(int)
+        for b in every:
+            for n in b.doubtful:
+                held[n] += len(b.text)
+        half, headed = sum(len(b.text) for b in every) / 2, {n for b in every if b.titled for n in b.frames}
+        wraps = {n for n, size in held.items() if size > half and (n in headed or not any(b.titled for b in every))}
+    return [b for b in every if wraps.issuperset(b.doubtful)]
+
+
 def article(page: str | None) -> str:
     """The article of one page; empty if it has none."""
-    every = list(blocks(page or ""))
-    held: dict[int, int] = defaultdict(int)
-    for _, _, text, _, doubtful in every:
-        for n in doubtful:
-            held[n] += len(text)
-    half = sum(len(text) for _, _, text, _, _ in every) / 2
-    found = [b[:4] for b in every if all(held[n] > half for n in b[4])]
+    every = _undoubted(list(blocks(page or "")))
+    found = [(b.holders, b.path, b.text, b.linked) for b in every]
     totals: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0, 0])
     for _, path, text, linked in found:
         for i, n in enumerate((1, len(text), len(MARKS.findall(text)), linked)):
             totals[path][i] += n
-    # Blocks on paths of links are menus and teasers, whatever their place.
+    # Blocks on paths of links are menus and teasers, unless an article holds them.
     found = [b for b in found if 2 * totals[b[1]][3] <= totals[b[1]][1]]
     if not found:
         return ""
@@ -149,6 +188,10 @@ def article(page: str | None) -> str:
     for around, _, text, _ in content:
         for n in around:
             weight[n] += len(text)
+    # An element that claims to be the article is it, with all that it holds, if it has most of the content.
+    claimed = max((n for b in every for n in b.articles), key=lambda n: (weight[n], n), default=None)
+    if claimed is not None and weight[claimed]:
+        return " ".join(b.text for b in every if claimed in b.articles)
     size = sum(len(text) for _, _, text, _ in content)
     # Elements are numbered in page order, so the last large one is the innermost.
     main = max((n for n, w in weight.items() if 5 * w >= 4 * size), default=None)
