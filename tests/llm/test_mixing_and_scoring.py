@@ -32,6 +32,26 @@ def test_mix_meets_its_targets_and_reruns_agree(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_meets_targets_with_few_and_uneven_texts(spark):
+    rows = [(f"long{k}", "w " * n) for k in range(8) for n in [1000] + [10] * 100]
+    rows += [(f"odd{k}", "w " * n) for k in range(8) for n in (900, 400, 350, 220, 130, 90, 70, 45, 31, 17, 11, 5)]
+    docs = spark.createDataFrame([(i, t, s, "x") for i, (s, t) in enumerate(rows)], "doc_id long, text string, source string, copies string")
+    got = mix_sources(docs, targets=lambda sizes: {s: n / 2 for s, n in sizes.items()}).collect()
+    taken, target = defaultdict(int), {}
+    for r in got:
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+    assert all(abs(taken[s] - target[s]) <= 0.05 * target[s] for s in target)
+
+
+def test_long_texts_have_the_better_chances(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "repeat('w ', IF(id % 2 = 0, 30, 10)) AS text", "'s' AS source")
+    got = mix_sources(docs, targets=lambda sizes: {s: n / 4 for s, n in sizes.items()}).where("copies = 1").groupBy("size").count().collect()
+    count = {r["size"]: r["count"] for r in got}
+    # Odds of 1 to 3 and sizes of 3 to 1 around the mean of 20.
+    assert 1.3 < count[30] / count[10] < 2.2
+
+
 def test_shards_keep_equal_texts_together(spark):
     rows = [(i, "t" * (i * 7 % 101)) for i in range(1000)] + [(1, None), (1, None), (None, "x")]
     got = assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=5).collect()
