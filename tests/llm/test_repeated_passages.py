@@ -29,10 +29,10 @@ def test_passages_inside_lines_go_and_all_else_stays(spark):
         gone = {w for span in got[i].removed for w in text[span.start : span.end].lower().split()}
         assert got[i].text.lower().split() == [w for w in words if w not in gone]
         if held[i] and held[i][0] in seen:
-            assert gone <= set(held[i]) and len(gone) >= len(held[i]) - 24
+            assert gone <= set(held[i]) and len(gone) >= len(held[i]) - 28
             span = got[i].removed[0]
-            first = dict(rows)[span.first_doc_id][span.first_start :].lower().split()
-            assert first[:25] == text[span.start :].lower().split()[:25]
+            first = " ".join(dict(rows)[span.first_doc_id].lower().split())
+            assert " ".join(text[span.start : span.end].lower().split()) in first
         else:
             assert not gone
         seen |= set(held[i][:1])
@@ -52,5 +52,5 @@ def test_copies_odd_texts_and_text_without_spaces(spark):
     rows = [(1, copy), (2, copy), (3, None), (4, ""), (5, f"前文{signs}後"), (6, f"{signs}。"), (7, "la " * 30_000), (8, "short one")]
     got = cut(spark, rows)
     assert {i: got[i].text for i in (1, 2, 3, 4, 5, 8)} == {1: copy, 2: "", 3: None, 4: "", 5: rows[4][1], 8: "short one"}
-    assert len(got[6].text) <= 26 and len(got[7].text) < 300
+    assert len(got[6].text) <= 30 and len(got[7].text) < 300
     assert cut_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -17,15 +17,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
-from textcalc.llm.common import join_group_values, slices, stored
+from textcalc.llm.common import join_group_values, slices
 from textcalc.llm.near_copies import mix
 
 #: Words are runs between white space; Chinese and Japanese characters count one by one.
 WORD = re.compile(r"[぀-ヿ㐀-鿿豈-﫿]|[^\s぀-ヿ㐀-鿿豈-﫿]+")
 #: One place is chosen among any so many neighbours.
-NEIGHBOURS = 12
+NEIGHBOURS = 14
 POWER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,10 +56,14 @@ def units(words: np.ndarray, owner: np.ndarray, least: int) -> tuple[np.ndarray,
 
 
 def unit_digests(docs: DataFrame, least: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, text_hash, start, end, digest) of every unit; ``start`` and ``end`` are character offsets."""
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    """(doc_id, text_hash, start, end, digest, again) of every unit.
+
+    ``start`` and ``end`` are character offsets; ``again`` marks units that came before in the same text.
+    """
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.hash(text).alias("text_hash"), F.col(text).alias("text"))
     schema = StructType([
-        rows.schema["doc_id"], StructField("text_hash", LongType()), StructField("start", IntegerType()), StructField("end", IntegerType()), StructField("digest", LongType()),
+        rows.schema["doc_id"], StructField("text_hash", IntegerType()), StructField("start", IntegerType()), StructField("end", IntegerType()), StructField("digest", LongType()),
+        StructField("again", BooleanType()),
     ])
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,47 +79,53 @@ def unit_digests(docs: DataFrame, least: int, doc_id: str = "doc_id", text: str
             owner, places = np.repeat(np.arange(len(counts)), counts), np.array(spans, np.int32)
             with np.errstate(over="ignore"):
                 first, last, digest = units(pd.util.hash_array(np.array(words, dtype=object)), owner, least)
-            ids = part.select(["doc_id", "text_hash"]).take(pa.array(owner[first]))
-            yield pa.RecordBatch.from_arrays([*ids.columns, pa.array(places[first, 0]), pa.array(places[last, 1]), pa.array(digest.view(np.int64))], names=schema.names)
+            text_of = owner[first]
+            again = pd.DataFrame({"text": text_of, "digest": digest}).duplicated().to_numpy()
+            ids = part.select(["doc_id", "text_hash"]).take(pa.array(text_of))
+            offsets = pa.array(places[first, 0]), pa.array(places[last, 1])
+            yield pa.RecordBatch.from_arrays([*ids.columns, *offsets, pa.array(digest.view(np.int64)), pa.array(again)], names=schema.names)
 
     return rows.mapInArrow(digests, schema)
 
 
 def repeated_passages(docs: DataFrame, least: int = 25, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, text_hash, start, end, first_doc_id, first_start) of every passage that came before.
+    """(doc_id, text_hash, start, end, first_doc_id) of every passage that came before.
 
-    Occurrences rank by document id and offset, ids that are null first; the
+    Occurrences rank by document id and offset, ids that are null last; the
     first is not returned. A passage of ``least`` words is found if it fills
     both texts or has about ``2 * NEIGHBOURS`` words more around it in common.
-    Units that touch or overlap make one passage; ``first_*`` tell where its
-    beginning came first. Rows equal in id and text count as one document.
+    Units that touch or overlap make one passage, and ``first_doc_id`` is the
+    document that its beginning came first in. Rows that share an id rank the
+    same, so what only they have in common stays in all of them.
     """
-    found = stored(unit_digests(docs, least, doc_id, text), "units")
-    place = F.struct("doc_id", "start", "text_hash")
-    grouped = join_group_values(found, ["digest"], ["text_hash", "start"], F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), where=F.col("n") > 1)
-    again = grouped.where(~place.eqNullSafe(F.col("first"))).select("doc_id", "text_hash", "start", "end", F.struct("start", "first").alias("at"))
+    found = unit_digests(docs, least, doc_id, text)
+    # The units are cut twice rather than stored: they take more room than time.
+    grouped = join_group_values(found.where("NOT again").drop("again"), ["digest"], ["text_hash", "start"], F.min("doc_id").alias("first_doc_id"), F.count(F.lit(1)).alias("n"), where=F.col("n") > 1)
+    later = grouped.where(F.coalesce(F.col("doc_id") > F.col("first_doc_id"), F.col("first_doc_id").isNotNull()))
+    columns = ["doc_id", "text_hash", "start", "end"]
+    repeats = later.select(*columns, "first_doc_id").unionByName(found.where("again").select(*columns, F.col("doc_id").alias("first_doc_id")))
     # Runs of units within a document.
     order = Window.partitionBy("doc_id", "text_hash").orderBy("start", "end")
     before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = again.withColumn("opens", F.when(F.col("start") <= before, 0).otherwise(1))
+    opened = repeats.withColumn("opens", F.when(F.col("start") <= before, 0).otherwise(1))
     runs = opened.withColumn("run", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    merged = runs.groupBy("doc_id", "text_hash", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("at").alias("at"))
-    return merged.select("doc_id", "text_hash", "start", "end", F.col("at.first.doc_id").alias("first_doc_id"), F.col("at.first.start").alias("first_start"))
+    merged = runs.groupBy("doc_id", "text_hash", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("first_doc_id", "start").alias("first_doc_id"))
+    return merged.drop("run")
 
 
 def cut_repeated_passages(docs: DataFrame, least: int = 25, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, text, removed) for every row of ``docs``: the text without the passages that came before.
 
     ``removed`` lists them in order with their offsets in the original text and
-    the place where each came first. Texts without any, null and empty ones
+    the document where each came first. Texts without any, null and empty ones
     included, come back as they were.
     """
-    span = F.struct("start", "end", "first_doc_id", "first_start")
+    span = F.struct("start", "end", "first_doc_id")
     removed = repeated_passages(docs, least, doc_id, text).groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list(span)).alias("removed"))
     removed = removed.select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), "removed")
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     none = F.array().cast(removed.schema["removed"].dataType)
-    joined = rows.join(removed, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    joined = rows.join(removed, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.hash("text") == F.col("_hash")), "left")
     # The text between the end of each removed passage and the start of the next.
     froms = F.concat(F.array(F.lit(0)), F.col("removed.end"))
     tos = F.concat(F.col("removed.start"), F.array(F.char_length("text")))
