@@ -63,10 +63,14 @@ def cuts(text: str, size: int, special: list[str]) -> list[tuple[int, bool]]:
     longest = max(map(len, special), default=0)
     while len(text) - start > size:
         at, inside = start + size, True
-        for m in WORD_END.finditer(text, start + size // 2, at + 2):
-            # A blank before a named token ends no word.
-            if m.start() <= start + size and not (text[m.start()].isspace() and text[m.start() - 1].isspace() and text.startswith(tuple(special), m.start() + 1)):
-                at, inside = m.start(), False
+        reach = 16
+        # Word ends are near the limit as a rule; only runs without any are searched up to half a piece back.
+        while inside and reach < size:
+            reach *= 2
+            for m in WORD_END.finditer(text, start + size - min(reach, size) // 2, start + size + 2):
+                # A blank before a named token ends no word.
+                if m.start() <= start + size and not (text[m.start()].isspace() and text[m.start() - 1].isspace() and text.startswith(tuple(special), m.start() + 1)):
+                    at, inside = m.start(), False
         # An apostrophe that starts a piece would take the letters behind it as in "it's".
         if inside and (text[at] == "'" or not _same_kind(text[at - 1], text[at])):
             at -= 1
@@ -83,6 +87,7 @@ def _same_kind(a: str, b: str) -> bool:
 
 
 def encode_pieces(tokenizer: Tokenizer, texts: list[str]) -> list[Part]:
+    """The parts of texts that may start or end inside a word."""
     parts = []
     for encoded in tokenizer.encode_batch(texts, add_special_tokens=False):
         ids, words = encoded.ids, encoded.word_ids
@@ -145,26 +150,33 @@ def encode_texts(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str =
 
     short = rows.where(F.char_length("text") <= piece).mapInArrow(whole, StructType([doc, StructField("ids", ids)]))
 
-    named = StructType([doc, StructField("key", StringType()), StructField("n", IntegerType()), StructField("joined", BooleanType())])
+    named = StructType([doc, StructField("key", StringType()), StructField("n", IntegerType()), StructField("joined", BooleanType()), StructField("torn", BooleanType())])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         special = [t.content for t in load(path).get_added_tokens_decoder().values()]
         for part in slices(batches, "text"):
-            row, n, joined, texts = [], [], [], []
+            row, n, joined, torn, texts = [], [], [], [], []
             for i, t in enumerate(part.column("text").to_pylist()):
                 starts = cuts(t, piece, special)
                 row += [i] * len(starts)
                 n += range(len(starts))
-                joined += [inside for _, inside in starts]
+                starts_inside = [inside for _, inside in starts]
+                joined += starts_inside
+                torn += [a or b for a, b in zip(starts_inside, starts_inside[1:] + [False])]
                 texts += [t[a:b] for (a, _), b in zip(starts, [at for at, _ in starts[1:]] + [len(t)])]
             of = part.select(["doc_id", "key"]).take(pa.array(row, pa.int64()))
-            pieces = pa.RecordBatch.from_arrays([*of.columns, pa.array(n, pa.int32()), pa.array(joined), pa.array(texts)], names=[*named.names, "text"])
+            pieces = pa.RecordBatch.from_arrays([*of.columns, pa.array(n, pa.int32()), pa.array(joined, pa.bool_()), pa.array(torn, pa.bool_()), pa.array(texts, pa.string())], names=[*named.names, "text"])
             yield from slices(iter([pieces]), "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(path)
         for part in slices(batches, "text"):
-            parts = encode_pieces(tokenizer, part.column("text").to_pylist())
+            texts, torn = part.column("text").to_pylist(), part.column("torn").to_pylist()
+            parts = [Part(e.ids, 0, 0) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            # Only pieces that share a word with a neighbour must tell how far it reaches.
+            shared = [i for i, t in enumerate(torn) if t]
+            for i, p in zip(shared, encode_pieces(tokenizer, [texts[i] for i in shared])):
+                parts[i] = p
             ends = [pa.array([getattr(p, c) for p in parts], pa.int32()) for c in ("head", "tail")]
             columns = [part.column(c) for c in (*named.names, "copies")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array([p.ids for p in parts], pa.list_(pa.int32())), *ends], names=encoded.names)
@@ -190,6 +202,8 @@ def decode_ids(encoded: DataFrame, path: str, ids: str = "ids") -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        return pa.array([None if i is None else load(path).decode(i, skip_special_tokens=False) for i in column.to_pylist()], pa.string())
+        tokenizer = load(path)
+        # One row's ids at a time: as Python numbers they take eight times the room.
+        return pa.array([tokenizer.decode(i.as_py(), skip_special_tokens=False) if i.is_valid else None for i in column], pa.string())
 
     return encoded.withColumn("decoded", decode(ids))
