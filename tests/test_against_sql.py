@@ -6,6 +6,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
+from textcalc.plans import history_jobs as hj
 from textcalc.plans import number_jobs as nj
 from textcalc.plans import stored_jobs as sj
 from textcalc.plans import text_jobs as tj
@@ -46,6 +47,12 @@ CASES = [
     (nj.number_frequencies, nj.NUMBER_FREQUENCIES_SQL),
     (nj.sort_numbers_per_file, nj.SORT_NUMBERS_PER_FILE_SQL),
     (nj.max_number_per_file, nj.MAX_NUMBER_PER_FILE_SQL),
+    (tj.ranked_search, tj.RANKED_SEARCH_SQL),
+    (nj.number_percentiles, nj.NUMBER_PERCENTILES_SQL),
+    (nj.range_overlaps, nj.RANGE_OVERLAPS_SQL),
+    (hj.delivery_sessions, hj.DELIVERY_SESSIONS_SQL),
+    (hj.trending_words, hj.TRENDING_WORDS_SQL),
+    (hj.search_as_of, hj.SEARCH_AS_OF_SQL),
     (sj.write_pairs, tj.WORD_COUNT_LINES_SQL),
     (sj.write_sorted_pairs, tj.SORTED_WORD_COUNT_LINES_SQL),
     (sj.latest_document_lines, tj.LATEST_LINES_SQL),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from textcalc.functions.text import lowercase, tokens
 from textcalc.operators.counting import document_frequency, term_frequencies
 from textcalc.operators.search import query_terms
-from textcalc.operators.spread import join_spread
+from textcalc.operators.spread import join_group_values
 
 
 def document_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
@@ -19,9 +19,8 @@ def document_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     """
     tf = term_frequencies(lines, doc_out="doc_path").checkpoint()
     documents = tf.select("doc_path").distinct().count()
-    df = document_frequency(tf).select("term", "df")
     score = F.round(F.col("tf") * F.log(F.lit(documents) / F.col("df")), 6)
-    scored = join_spread(tf, df, "term", "doc_path").withColumn("score", score)
+    scored = join_group_values(tf, ["term"], ["doc_path"], F.count(F.lit(1)).alias("df")).withColumn("score", score)
     best = Window.partitionBy("doc_path").orderBy(F.col("score").desc(), F.col("term").asc())
     ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("doc_path", "rank", "term", "tf", "df", "score")
@@ -34,8 +33,7 @@ def next_words(lines: DataFrame, text: str = "line") -> DataFrame:
         F.explode(F.arrays_zip(F.expr("slice(_words, 1, size(_words) - 1)").alias("word"), F.expr("slice(_words, 2, size(_words) - 1)").alias("next_word"))).alias("_pair")
     )
     counts = pairs.groupBy("_pair.word", "_pair.next_word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    totals = counts.groupBy("word").agg(F.sum("n").alias("_total"))
-    return join_spread(counts, totals, "word", "next_word").select("word", "next_word", "n", (F.col("n") / F.col("_total")).alias("share"))
+    return join_group_values(counts, ["word"], ["next_word"], F.sum("n").alias("_total")).select("word", "next_word", "n", (F.col("n") / F.col("_total")).alias("share"))
 
 
 def _key(kind: str, *parts: Column) -> Column:
@@ -59,6 +57,8 @@ def suggest_terms(queries: DataFrame, lines: DataFrame) -> DataFrame:
     at the same place, or if one without a character is the other. Each of
     these gives a key to join on, and only the best indexed term of each key
     is kept before the join, so frequent keys cost no more than others.
+    A word gives as many keys as it has characters, so indexed terms whose
+    length is not within one of a missing term's are left out first.
     """
     asked = query_terms(queries).groupBy("term").agg(F.count(F.lit(1)).alias("queries"))
     indexed = document_frequency(term_frequencies(lines)).select("term", "df").checkpoint()
@@ -74,7 +74,10 @@ def suggest_terms(queries: DataFrame, lines: DataFrame) -> DataFrame:
         return _key("shorter", rest)
 
     word = F.col("_word")
-    held = indexed.withColumn("_word", lowercase("term")).select(
+    # Terms of k different lengths fill at least k * k / 2 characters of search text, so the lengths are few.
+    lengths = missing.select(F.explode(F.sequence(F.length("_word") - 1, F.length("_word") + 1)).alias("_length")).distinct()
+    near = indexed.withColumn("_word", lowercase("term")).withColumn("_length", F.length("_word"))
+    held = near.join(F.broadcast(lengths), "_length", "left_semi").select(
         F.struct((-F.col("df")).alias("_order"), "term").alias("_best"),
         F.explode(F.concat(F.array(same(word)), _without_each("_word", replaced), _without_each("_word", shorter))).alias("_key"),
     )

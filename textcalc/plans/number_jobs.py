@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textcalc.operators import numeric, sketches
+from textcalc.operators import numeric, ranges, sketches
 from textcalc.operators.positions import rank_int_values_by
 from textcalc.plans.file_jobs import check_integer_lines
 from textcalc.sources import sinks
@@ -198,3 +198,32 @@ SORT_NUMBERS_PER_FILE_SQL = f"""
 SELECT file_path, row_number() OVER (PARTITION BY file_path ORDER BY value) AS rank, value
 FROM (SELECT DISTINCT file_path, CAST(unnest({_TOKENS_SQL}) AS INTEGER) AS value FROM ({VALID_ROWS_SQL}))
 """
+
+
+def number_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """(percentile, value, up_to): exact cut points of all valid values into 100 equal parts."""
+    return ranges.percentiles(numeric.valid_values(_valid(spark, folder)))
+
+
+NUMBER_PERCENTILES_SQL = f"""
+SELECT CAST(p AS INTEGER) AS percentile, value, up_to
+FROM (SELECT value, row_number() OVER (ORDER BY value) AS place, count(*) OVER () AS total, count(*) OVER (ORDER BY value) AS up_to
+      FROM ({VALID_VALUES_SQL})), range(1, 101) r(p)
+WHERE place = (p * total + 99) // 100
+"""
+
+
+def range_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """(line_id, low, high, overlaps): how many other valid lines have an overlapping range of values."""
+    return ranges.range_overlaps(_valid(spark, folder))
+
+
+RANGE_OVERLAPS_SQL = f"""
+WITH ranges AS (
+  SELECT line_id, list_min(vals) AS low, list_max(vals) AS high
+  FROM (SELECT line_id, list_transform({_TOKENS_SQL}, lambda t: CAST(t AS INTEGER)) AS vals FROM ({VALID_ROWS_SQL}))
+  WHERE len(vals) > 0)
+SELECT a.line_id, a.low, a.high, count(*) - 1 AS overlaps
+FROM ranges a JOIN ranges b ON a.low <= b.high AND b.low <= a.high
+GROUP BY ALL
+"""

@@ -394,3 +394,27 @@ FROM (SELECT toks[i] AS word, toks[i + 1] AS next_word
            range(1, len(toks)) r(i))
 GROUP BY word, next_word
 """
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten most relevant documents per query by BM25."""
+    return search.ranked_search(read_table(spark, folder, "term_queries"), _lines(spark, folder))
+
+
+RANKED_SEARCH_SQL = f"""
+WITH tf AS ({TERM_FREQUENCIES_SQL}),
+lengths AS (SELECT doc_id, sum(tf) AS len FROM tf GROUP BY doc_id),
+totals AS (SELECT count(*) AS docs, avg(len) AS mean FROM lengths),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+asked AS (
+  SELECT query_id, unnest(list_distinct(regexp_extract_all(query_text, '[^ \\t\\n\\r\\f]+'))) AS term
+  FROM term_queries WHERE query_text IS NOT NULL),
+scored AS (
+  SELECT query_id, doc_id AS doc_path,
+         round(sum(ln(1 + (docs - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 0.3 + 0.9 * len / mean)), 9) AS score
+  FROM asked JOIN tf USING (term) JOIN df USING (term) JOIN lengths USING (doc_id), totals
+  GROUP BY query_id, doc_id)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, doc_path, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_path) AS rank FROM scored)
+WHERE rank <= 10
+"""
