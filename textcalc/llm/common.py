@@ -1,4 +1,4 @@
-"""Column helpers and joins that the operators of this package share."""
+"""Helpers that the operators of this package share."""
 
 from __future__ import annotations
 
@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from textcalc.sources.workspace import new_job_folder
 
-#: The rows of a frequent key are dealt over this many join keys.
-SLOTS = 64
-
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else; pure ASCII text takes a faster way."""
@@ -37,49 +34,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def slot_of(*identity: str) -> Column:
-    """The slot of a row, from columns that differ between the rows of a group."""
-    return F.pmod(F.xxhash64(*identity), F.lit(SLOTS)).cast("int").alias("_slot")
-
-
-def slots_used() -> Column:
-    """Aggregate: a bit mask of the slots that the rows of a group use."""
-    return F.bit_or(F.expr("shiftleft(1L, _slot)")).alias("_slots")
-
-
-def per_slot(groups: DataFrame) -> DataFrame:
-    """One copy of each group's row for every slot in its mask."""
-    used = F.expr(f"filter(sequence(0, {SLOTS - 1}), i -> (shiftright(_slots, i) & 1L) = 1L)")
-    return groups.withColumn("_slot", F.explode(used)).drop("_slots")
-
-
-def join_group_values(rows: DataFrame, keys: list[str], identity: list[str], *values: Column, where: Column | None = None) -> DataFrame:
-    """Join to each row the aggregates ``values`` of its group; groups that fail ``where`` go.
-
-    Aggregates combine on the map side, and the rows of a group meet them
-    under up to ``SLOTS`` join keys, so a group that holds a third of all rows
-    is handled by many tasks. Rows with a null key are not joined. Groups are
-    merged, not broadcast: jobs with many such joins would otherwise pile up
-    broadcasts on the driver.
-    """
-    dealt = rows.withColumn("_slot", slot_of(*identity))
-    groups = dealt.groupBy(*keys).agg(*values, slots_used())
-    if where is not None:
-        groups = groups.where(where)
-    return dealt.join(per_slot(groups).hint("merge"), [*keys, "_slot"]).drop("_slot")
-
-
-def join_dealt(rows: DataFrame, lookup: DataFrame, keys: list[str], identity: list[str]) -> DataFrame:
-    """``rows`` joined with ``lookup``, which has one row for each key; the rows of a frequent key meet it in up to ``SLOTS`` tasks."""
-    dealt = rows.withColumn("_slot", slot_of(*identity))
-    used = dealt.groupBy(*keys).agg(slots_used())
-    return dealt.join(per_slot(lookup.join(used.hint("merge"), keys)).hint("merge"), [*keys, "_slot"]).drop("_slot")
-
-
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that the texts of ``column`` take ``most`` bytes, or are a single text."""
+    """Cut Arrow batches so that the texts of ``column`` take ``most`` bytes, or its lists hold ``most`` items, or one row is left."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        sizes = pc.fill_null(length(values), 0).to_numpy(zero_copy_only=False)
         ends, at = np.cumsum(sizes), 0
         while at < len(ends):
             before = ends[at - 1] if at else 0

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textcalc.llm.common import ascii_lower, per_slot, slot_of, slots_used
+from textcalc.llm.common import ascii_lower
+from textcalc.operators.spread import per_slot, slot_of, slots_used
 
 
 def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: str = "smallest") -> DataFrame:

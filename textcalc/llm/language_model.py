@@ -31,6 +31,8 @@ ENDINGS = 1024
 SMOOTHING = 0.1
 #: Texts are worked through in stretches of this many tokens, many at a time.
 STRETCH = 256
+#: Texts are worked through together up to this many tokens, which bounds a task's memory whatever their lengths.
+TOKENS_AT_ONCE = 300_000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -233,9 +235,8 @@ def train(encoded: DataFrame, mass: np.ndarray, states: int, passes: int) -> Hid
 
         def counted(batches: Iterator[pa.RecordBatch], model: HiddenMarkov = model) -> Iterator[pa.RecordBatch]:
             total = np.zeros((len(model.emit) + states + 1, states))
-            for batch in batches:
-                for at in range(0, len(batch), 1000):
-                    total += expected_counts(model, batch.column("codes").slice(at, 1000))
+            for part in slices(batches, "codes", TOKENS_AT_ONCE):
+                total += expected_counts(model, part.column("codes"))
             rows = np.flatnonzero(total.sum(1))
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), *(pa.array(total[rows, k], pa.float32()) for k in range(states))], names=["at", *names])
 
@@ -269,10 +270,8 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = 4, passes: int
     model = train(encoded.where(~F.col("held_out")), 10.0**known.log_mass, states, passes)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                yield pa.RecordBatch.from_arrays([*part.drop_columns(["codes"]).columns, pa.array(log_likelihood(model, part.column("codes")))], names=names.names)
+        for part in slices(batches, "codes", TOKENS_AT_ONCE):
+            yield pa.RecordBatch.from_arrays([*part.drop_columns(["codes"]).columns, pa.array(log_likelihood(model, part.column("codes")))], names=names.names)
 
     plain = encoded.drop("rare", "codes")
     names = StructType([*plain.schema.fields, StructField("classes", DoubleType())])

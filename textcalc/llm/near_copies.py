@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from textcalc.llm.common import document_key, join_group_values, per_slot, slices, slot_of, slots_used, stored
+from textcalc.llm.common import document_key, slices, stored
 from textcalc.llm.components import components
+from textcalc.operators.spread import join_group_values, per_slot, slot_of, slots_used
 
 SHINGLE = 5
 BANDS, ROWS = 20, 4

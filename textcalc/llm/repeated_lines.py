@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField, StructType
 
-from textcalc.llm.common import document_key, join_group_values, slices, stored
+from textcalc.llm.common import document_key, slices, stored
+from textcalc.operators.spread import join_group_values
 
 
 def line_digests(docs: DataFrame, min_words: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
