@@ -29,6 +29,8 @@ from textcalc.llm.common import slices
 
 #: Code points of a piece; longer texts are shared by several tasks.
 PIECE = 16_384
+#: Bytes of text encoded at once. The tokenizer keeps words, places and masks for each token, far more than its id.
+AT_ONCE = 500_000
 #: A word always ends between these two characters, whatever surrounds them.
 WORD_END = regex.compile(
     r"(?<=\S)(?=\s)|(?<=\p{L})(?=[^\s\p{L}])|(?<=\p{N})(?=[^\s\p{N}])|(?<=[^\s\p{L}\p{N}])(?=\p{N})|(?<=\s)(?=\s\S)"
@@ -144,7 +146,7 @@ def encode_texts(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str =
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(path)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", AT_ONCE):
             found = tokenizer.encode_batch_fast(part.column("text").to_pylist(), add_special_tokens=False)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([e.ids for e in found], pa.list_(pa.int32()))], names=["doc_id", "ids"])
 
@@ -170,7 +172,7 @@ def encode_texts(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(path)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", AT_ONCE):
             texts, torn = part.column("text").to_pylist(), part.column("torn").to_pylist()
             parts = [Part(e.ids, 0, 0) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             # Only pieces that share a word with a neighbour must tell how far it reaches.
