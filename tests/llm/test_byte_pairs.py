@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from textcalc.llm.byte_pairs import concatenate, cuts, decode_ids, encode_pieces, encode_texts, load
+from textcalc.llm.byte_pairs import concatenate, cuts, decode_ids, encode_pieces, encode_texts, encode_whole, load
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 END = "<|endoftext|>"
@@ -39,6 +39,19 @@ def test_long_random_letters_join_exactly():
         assert in_pieces(text, 300) == whole(text)
 
 
+def test_whole_texts_around_every_kind_of_character():
+    texts = [f"a{c}b 1{c}2 !{c}{END} {c}{c} 's{c}" for c in map(chr, [*range(0x3100), *range(0xFB00, 0xFFFF, 3), *range(0x10000, 0x1FFFF, 41)])]
+    texts += [" " * 16_384, " " * 16_383 + "x", "x" * 16_384, "\n" * 16_383 + "é", "漢" * 16_384]
+    assert [ids.tolist() for ids in encode_whole(PATH, texts)] == [e.ids for e in load(PATH).encode_batch(texts, add_special_tokens=False)]
+
+
+def test_any_ids_decode_as_the_tokenizer_does(spark):
+    rng = random.Random(3)
+    rows = [(i, rng.choices([*range(256), 50_256, *rng.sample(range(50_256), 40)], k=30)) for i in range(300)] + [(300, []), (301, None), (302, [60_000, 64])]
+    got = decode_ids(spark.createDataFrame(rows, "doc_id long, ids array<int>"), PATH).collect()
+    assert {r.doc_id: r.decoded for r in got} == {i: None if ids is None else load(PATH).decode(ids, skip_special_tokens=False) for i, ids in rows}
+
+
 def test_texts_come_back_from_their_ids(spark):
     texts = [None, "", "A text.", "word " * 300, "x" * 5000, " " * 700 + "end", f"one{END}two " * 90, "漢字" * 900]
     rows = [(i, t, "clash") for i, t in enumerate(texts)] + [(None, "x" * 5000, "clash"), (4, "x" * 5000, "clash")]

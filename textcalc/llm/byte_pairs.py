@@ -12,14 +12,18 @@ encoding of the whole.
 
 from __future__ import annotations
 
+import json
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
@@ -29,8 +33,10 @@ from textcalc.llm.common import slices
 
 #: Code points of a piece; longer texts are shared by several tasks.
 PIECE = 16_384
-#: Bytes of text encoded at once. The tokenizer keeps words, places and masks for each token, far more than its id.
+#: Bytes of pieces encoded at once. For pieces cut inside a word the tokenizer keeps words, places and masks of each token, far more than its id.
 AT_ONCE = 500_000
+#: How byte-level tokenizers part a text into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A word always ends between these two characters, whatever surrounds them.
 WORD_END = regex.compile(
     r"(?<=\S)(?=\s)|(?<=\p{L})(?=[^\s\p{L}])|(?<=\p{N})(?=[^\s\p{N}])|(?<=[^\s\p{L}\p{N}])(?=\p{N})|(?<=\s)(?=\s\S)"
@@ -40,7 +46,7 @@ WORD_END = regex.compile(
 class Part(NamedTuple):
     """The ids of a stretch of text, and how many of them its first and last word take."""
 
-    ids: list[int]
+    ids: list[int] | np.ndarray
     head: int
     tail: int
 
@@ -55,6 +61,49 @@ def load(path: str) -> Tokenizer:
     return tokenizer
 
 
+def byte_of_character() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for: visible Latin-1 for itself, the rest in order from U+0100 on."""
+    visible = [b for b in range(256) if chr(b).isprintable() and not chr(b).isspace()]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+@lru_cache(2)
+def token_bytes(path: str) -> dict[int, bytes]:
+    """The bytes of every token id; ids that the vocabulary lacks have none."""
+    tokenizer, byte = load(path), byte_of_character()
+    added = {i: t.content.encode() for i, t in tokenizer.get_added_tokens_decoder().items()}
+    learned = {i: bytes(map(byte.__getitem__, token)) for token, i in tokenizer.get_vocab().items() if i not in added}
+    return defaultdict(bytes, learned | added)
+
+
+@lru_cache(2)
+def encoder(path: str) -> tiktoken.Encoding:
+    """An encoder with the same vocabulary that returns nothing but ids, in about a quarter of the time.
+
+    It merges the pair with the smallest id first, so ids must follow the order of the merges.
+    """
+    tokenizer = load(path)
+    parts, named = json.loads(tokenizer.to_str()), tokenizer.get_added_tokens_decoder()
+    merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in parts["model"]["merges"]]
+    words = parts["pre_tokenizer"] or {}
+    if (
+        parts["normalizer"]
+        or (words.get("type"), words.get("use_regex"), words.get("add_prefix_space")) != ("ByteLevel", True, False)
+        or any(t.lstrip or t.rstrip or t.single_word for t in named.values())
+        or (np.diff([parts["model"]["vocab"][token] for token in merged]) <= 0).any()
+    ):
+        raise ValueError(f"{path} is no plain byte-level tokenizer")
+    ranks = {token: i for i, token in token_bytes(path).items() if i not in named}
+    return tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens={t.content: i for i, t in named.items()})
+
+
+def encode_whole(path: str, texts: list[str]) -> list[np.ndarray]:
+    """The ids of texts that neither start nor end inside a word."""
+    encode = encoder(path).encode_to_numpy
+    return [encode(text, allowed_special="all").astype(np.int32) for text in texts]
+
+
 def cuts(text: str, size: int, special: list[str]) -> list[tuple[int, bool]]:
     """(start, joined) of the pieces of a text; ``joined`` marks pieces that start inside a word.
 
@@ -136,7 +185,8 @@ def concatenate(tokenizer: Tokenizer, parts: list[tuple[Part, bool]]) -> list[in
 def encode_texts(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text", piece: int = PIECE) -> DataFrame:
     """(doc_id, ids) for every row of ``docs``: the token ids of its whole text, none for null and empty texts.
 
-    ``path`` names the file of a byte-level tokenizer, which every task reads.
+    ``path`` names the file of a byte-level tokenizer, which every task reads;
+    other kinds are refused.
     Texts over ``piece`` code points are encoded in pieces by different tasks,
     and one task then puts the ids of a text together. Repeated rows come back
     as often as they are there.
@@ -145,10 +195,9 @@ def encode_texts(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str =
     ids, doc = ArrayType(IntegerType()), rows.schema["doc_id"]
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load(path)
-        for part in slices(batches, "text", AT_ONCE):
-            found = tokenizer.encode_batch_fast(part.column("text").to_pylist(), add_special_tokens=False)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([e.ids for e in found], pa.list_(pa.int32()))], names=["doc_id", "ids"])
+        for part in slices(batches, "text"):
+            found = encode_whole(path, part.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.list_(pa.int32()))], names=["doc_id", "ids"])
 
     short = rows.where(F.char_length("text") <= piece).mapInArrow(whole, StructType([doc, StructField("ids", ids)]))
 
@@ -174,11 +223,10 @@ def encode_texts(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str =
         tokenizer = load(path)
         for part in slices(batches, "text", AT_ONCE):
             texts, torn = part.column("text").to_pylist(), part.column("torn").to_pylist()
-            parts = [Part(e.ids, 0, 0) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             # Only pieces that share a word with a neighbour must tell how far it reaches.
-            shared = [i for i, t in enumerate(torn) if t]
-            for i, p in zip(shared, encode_pieces(tokenizer, [texts[i] for i in shared])):
-                parts[i] = p
+            shared = iter(encode_pieces(tokenizer, [text for text, t in zip(texts, torn) if t]))
+            others = iter(encode_whole(path, [text for text, t in zip(texts, torn) if not t]))
+            parts = [next(shared) if t else Part(next(others), 0, 0) for t in torn]
             ends = [pa.array([getattr(p, c) for p in parts], pa.int32()) for c in ("head", "tail")]
             columns = [part.column(c) for c in (*named.names, "copies")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array([p.ids for p in parts], pa.list_(pa.int32())), *ends], names=encoded.names)
@@ -200,12 +248,15 @@ def encode_texts(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str =
 
 
 def decode_ids(encoded: DataFrame, path: str, ids: str = "ids") -> DataFrame:
-    """``encoded`` with the text of each row's token ids in a column ``decoded``; no ids give an empty text, null gives null."""
+    """``encoded`` with the text of each row's token ids in a column ``decoded``; no ids give an empty text, null gives null.
+
+    Bytes that are no valid UTF-8 become U+FFFD.
+    """
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        tokenizer = load(path)
+        known = token_bytes(path)
         # One row's ids at a time: as Python numbers they take eight times the room.
-        return pa.array([tokenizer.decode(i.as_py(), skip_special_tokens=False) if i.is_valid else None for i in column], pa.string())
+        return pa.array([b"".join(map(known.__getitem__, i.values.to_pylist())).decode(errors="replace") if i.is_valid else None for i in column], pa.string())
 
     return encoded.withColumn("decoded", decode(ids))
