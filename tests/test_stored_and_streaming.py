@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 from collections import Counter
 
 import pytest
@@ -223,3 +224,18 @@ def test_folder_stream_reads_late_files_with_old_timestamps(spark, scratch):
     os.utime(old, (month_ago, month_ago))
     result = stream_jobs.stream_folder_word_count(spark, src, work)
     assert {r.word: r.n for r in result.collect()} == {"fresh": 1, "old": 1, "words": 2}
+
+
+def test_files_of_a_batch_are_looked_up_by_few_tasks(spark, scratch):
+    for i in range(100):
+        with open(os.path.join(scratch, f"{i}.txt"), "w") as fh:
+            fh.write("word\n")
+    groups, setting = [], spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    note_group = lambda batch, i: groups.append((spark.sparkContext.getLocalProperty("spark.jobGroup.id"), batch.count()))
+    with tempfile.TemporaryDirectory() as checkpoint:
+        run_stream(spark.readStream.text(scratch), checkpoint, note_group)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(groups[0][0]) for s in tracker.getJobInfo(job).stageIds]
+    assert groups[0][1] == 100 and len(stages) > 1
+    assert max(tracker.getStageInfo(s).numTasks for s in stages) < 50
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == setting

@@ -14,11 +14,28 @@ therefore never need to be dropped, and no watermark bounds what is counted.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 BatchHandler = Callable[[DataFrame, int], None]
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def files_listed_together(spark: SparkSession) -> Iterator[None]:
+    """Spark looks up the files of each batch with a few tasks per core.
+
+    By default every file of a batch gets a task of its own, which takes
+    longer than counting the words of small files.
+    """
+    before = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, min(int(before), 2 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)
 
 
 def run_stream(
@@ -35,6 +52,18 @@ def run_stream(
     checkpoint resumes from the last completed batch. ``timeout_s`` limits the
     run if given; a batch that fails raises its error in any case.
     """
+    with files_listed_together(stream.sparkSession):
+        _run(stream, checkpoint, handle_batch, stop_after_batches, timeout_s, output_mode)
+
+
+def _run(
+    stream: DataFrame,
+    checkpoint: str,
+    handle_batch: BatchHandler,
+    stop_after_batches: int | None,
+    timeout_s: float | None,
+    output_mode: str,
+) -> None:
     query = (
         stream.writeStream.foreachBatch(handle_batch)
         .outputMode(output_mode)
