@@ -2,7 +2,7 @@
 
 import random
 
-from textcalc.llm.repeated_passages import cut_repeated_passages
+from textcalc.llm.repeated_passages import WORD, cut_repeated_passages, repeated_passages, split_words
 
 SCHEMA = "doc_id bigint, text string, removed string, digest string"
 
@@ -54,3 +54,17 @@ def test_copies_odd_texts_and_text_without_spaces(spark):
     assert {i: got[i].text for i in (1, 2, 3, 4, 5, 8)} == {1: copy, 2: "", 3: None, 4: "", 5: rows[4][1], 8: "short one"}
     assert len(got[6].text) <= 30 and len(got[7].text) < 300
     assert cut_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_words_and_offsets_are_those_of_the_pattern():
+    rng = random.Random(7)
+    for letters in ("aBé \n\t\u3000漢ぁA\U0001f600.", "aΑΣς İé\n漢", "aB .\n"):
+        for _ in range(300):
+            texts = [rng.choice([None, "".join(rng.choices(letters, k=rng.randint(0, 12)))]) for _ in range(rng.randint(1, 4))]
+            found = [(i, m) for i, text in enumerate(texts) for m in WORD.finditer(text or "")]
+            assert list(zip(*(x.tolist() for x in split_words(texts)))) == [(m.group().lower(), m.start(), m.end(), i) for i, m in found]
+
+
+def test_texts_are_cut_into_units_twice_only(spark):
+    plan = repeated_passages(spark.createDataFrame([], SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 2

@@ -25,11 +25,31 @@ from textcalc.operators.spread import join_group_values
 
 #: Words are runs between white space; Chinese and Japanese characters count one by one.
 WORD = re.compile(r"[぀-ヿ㐀-鿿豈-﫿]|[^\s぀-ヿ㐀-鿿豈-﫿]+")
-#: One place is chosen among any so many neighbours.
-NEIGHBOURS = 14
+#: What each character is; those above the table are letters.
+LETTER, SPACE, SINGLE = 0, 1, 2
+KINDS = np.array([SPACE if chr(i).isspace() else SINGLE if WORD.match(chr(i) + "a").end() == 1 else LETTER for i in range(1 << 16)], np.uint8)
+#: Among any so many neighbours one place is chosen, so a common run of 51 words always holds a whole unit of 25.
+NEIGHBOURS = 13
 POWER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def split_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(lower-cased word, start, end, text) of all words; offsets are characters of the word's own text."""
+    joined = "\n".join(text or "" for text in texts)
+    begins = np.cumsum([0, *(len(text or "") + 1 for text in texts[:-1])])
+    kinds = KINDS[np.minimum(np.frombuffer(joined.encode("utf-32-le"), np.uint32), len(KINDS) - 1)]
+    around = np.r_[np.uint8(SPACE), kinds, np.uint8(SPACE)]
+    starts = np.flatnonzero((kinds == SINGLE) | (kinds == LETTER) & (around[:-2] != LETTER))
+    ends = np.flatnonzero((kinds == SINGLE) | (kinds == LETTER) & (around[2:] != LETTER)) + 1
+    if "Σ" in joined or "İ" in joined:
+        # The lower case of these depends on the end of the word, or is longer.
+        words = [joined[a:b].lower() for a, b in zip(starts.tolist(), ends.tolist())]
+    else:
+        words = WORD.findall(joined.lower()) if (kinds == SINGLE).any() else joined.lower().split()
+    owner = np.searchsorted(begins, starts, side="right") - 1
+    return np.array(words, dtype=object), starts - begins[owner], ends - begins[owner], owner
+
+
 def units(words: np.ndarray, owner: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(first word, last word, digest) of the units of some texts, from the hashes of their words and the text of each."""
     n = len(words)
@@ -69,21 +89,15 @@ def unit_digests(docs: DataFrame, least: int, doc_id: str = "doc_id", text: str
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            words, spans, counts = [], [], []
-            for whole in part.column("text").to_pylist():
-                found = [m.span() for m in WORD.finditer(whole or "")]
-                words += [whole[a:b].lower() for a, b in found]
-                spans += found
-                counts.append(len(found))
-            if not words:
+            words, starts, ends, owner = split_words(part.column("text").to_pylist())
+            if not len(words):
                 continue
-            owner, places = np.repeat(np.arange(len(counts)), counts), np.array(spans, np.int32)
             with np.errstate(over="ignore"):
-                first, last, digest = units(pd.util.hash_array(np.array(words, dtype=object)), owner, least)
+                first, last, digest = units(pd.util.hash_array(words, categorize=False), owner, least)
             text_of = owner[first]
             again = pd.DataFrame({"text": text_of, "digest": digest}).duplicated().to_numpy()
             ids = part.select(["doc_id", "text_hash"]).take(pa.array(text_of))
-            offsets = pa.array(places[first, 0]), pa.array(places[last, 1])
+            offsets = pa.array(starts[first], pa.int32()), pa.array(ends[last], pa.int32())
             yield pa.RecordBatch.from_arrays([*ids.columns, *offsets, pa.array(digest.view(np.int64)), pa.array(again)], names=schema.names)
 
     return rows.mapInArrow(digests, schema)
@@ -101,10 +115,10 @@ def repeated_passages(docs: DataFrame, least: int = 25, doc_id: str = "doc_id",
     """
     found = unit_digests(docs, least, doc_id, text)
     # The units are cut twice rather than stored: they take more room than time.
-    grouped = join_group_values(found.where("NOT again").drop("again"), ["digest"], ["text_hash", "start"], F.min("doc_id").alias("first_doc_id"), F.count(F.lit(1)).alias("n"), where=F.col("n") > 1)
-    later = grouped.where(F.coalesce(F.col("doc_id") > F.col("first_doc_id"), F.col("first_doc_id").isNotNull()))
-    columns = ["doc_id", "text_hash", "start", "end"]
-    repeats = later.select(*columns, "first_doc_id").unionByName(found.where("again").select(*columns, F.col("doc_id").alias("first_doc_id")))
+    grouped = join_group_values(found, ["digest"], ["text_hash", "start"], F.min("doc_id").alias("first_doc_id"), F.count(F.lit(1)).alias("n"), where=F.col("n") > 1)
+    later = grouped.where(F.col("again") | F.coalesce(F.col("doc_id") > F.col("first_doc_id"), F.col("first_doc_id").isNotNull()))
+    first = F.when(F.col("again"), F.col("doc_id")).otherwise(F.col("first_doc_id"))
+    repeats = later.select("doc_id", "text_hash", "start", "end", first.alias("first_doc_id"))
     # Runs of units within a document.
     order = Window.partitionBy("doc_id", "text_hash").orderBy("start", "end")
     before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
