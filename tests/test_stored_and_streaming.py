@@ -239,3 +239,12 @@ def test_files_of_a_batch_are_looked_up_by_few_tasks(spark, scratch):
     assert groups[0][1] == 100 and len(stages) > 1
     assert max(tracker.getStageInfo(s).numTasks for s in stages) < 50
     assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == setting
+
+
+def test_stored_counts_merge_in_tasks_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(stored_jobs, "COUNTS_PER_TASK", 100)
+    counts = spark.range(2000).selectExpr("CAST(id AS string) AS term", "'d' AS doc_id", "id AS tf")
+    for run in ("first", "second"):
+        merged = stored_jobs.merge_counts(spark, os.path.join(scratch, "t"), counts, ["term", "doc_id"], "tf", run)
+    assert {(r.term, r.tf) for r in merged.collect()} == {(str(i), 2 * i) for i in range(2000)}
+    assert merged.rdd.getNumPartitions() == 40

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,16 @@ def dealt_out(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(tasks, *by)
 
 
+def in_small_tasks(rows: DataFrame, most: int, *keys: str | Column) -> DataFrame:
+    """``rows`` over so many tasks that each gets about ``most`` of them, equal ``keys`` in one task.
+
+    An aggregation holds the groups of a task in memory, so this bounds it
+    however large the table and its files are. The rows are counted first,
+    which for a stored table takes only the footers of its files.
+    """
+    return rows.repartition(max(1, math.ceil(rows.count() / most)), *keys)
+
+
 #: The rows of a frequent key are dealt over this many slots.
 SLOTS = 64
 

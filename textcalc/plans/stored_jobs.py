@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textcalc.operators import counting, dedup
+from textcalc.operators.spread import in_small_tasks
 from textcalc.sources import sinks
 from textcalc.sources.stored import BatchLog
 from textcalc.sources.tables import read_table
@@ -27,6 +29,8 @@ from textcalc.sources.workspace import new_job_folder
 #: UTC, as the arrival times are.
 INCREMENT_CUTOFF = dt.datetime(2026, 4, 1)
 COMPACT_EVERY = 8
+#: About so many lines are counted, and so many stored counts merged, in one task.
+LINES_PER_TASK, COUNTS_PER_TASK = 25_000, 250_000
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,12 +70,15 @@ def read_latest_lines(log: BatchLog) -> DataFrame | None:
 
 def read_summed(log: BatchLog, keys: list[str], value: str) -> DataFrame | None:
     rows = log.read()
-    return None if rows is None else counting.sum_by_key(rows, keys, value, value)
+    if rows is None:
+        return None
+    # A key comes once per delta, so there is little to add up before the shuffle.
+    return counting.sum_by_key(in_small_tasks(rows, COUNTS_PER_TASK, *keys), keys, value, value)
 
 
-def _maybe_compact(log: BatchLog, merged: DataFrame, compact_every: int) -> None:
+def _maybe_compact(log: BatchLog, merged: Callable[[], DataFrame], compact_every: int) -> None:
     if len(log.live_commits()) > compact_every:
-        log.compact(merged)
+        log.compact(merged())
 
 
 def upsert_latest_lines(spark: SparkSession, table: str, rows: DataFrame, run: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
@@ -82,7 +89,7 @@ def upsert_latest_lines(spark: SparkSession, table: str, rows: DataFrame, run: s
     """
     log = BatchLog(spark, table)
     log.commit(dedup.latest_lines(rows.select(*dedup.LINE_COLUMNS)), run)
-    _maybe_compact(log, read_latest_lines(log), compact_every)
+    _maybe_compact(log, lambda: read_latest_lines(log), compact_every)
     return read_latest_lines(log)
 
 
@@ -108,7 +115,7 @@ def merge_counts(
     """Add ``delta`` counts into the stored table: existing keys add up, new keys insert."""
     log = BatchLog(spark, table)
     log.commit(delta, run)
-    _maybe_compact(log, read_summed(log, keys, value), compact_every)
+    _maybe_compact(log, lambda: read_summed(log, keys, value), compact_every)
     return read_summed(log, keys, value)
 
 
@@ -134,7 +141,9 @@ def incremental_word_count(spark: SparkSession, folder: str, table: str | None =
 def incremental_inverted_index(spark: SparkSession, folder: str, table: str | None = None, cutoff: dt.datetime = INCREMENT_CUTOFF) -> DataFrame:
     """Per-document term counts kept in a stored table and merged run by run."""
     table = table or new_job_folder(spark, "term-counts")
+    # Neighbouring lines stay together, as they share terms, but not all of a long document.
+    lines = in_small_tasks(_lines(spark, folder), LINES_PER_TASK, "doc_path", F.floor(F.col("line_no") / 1000))
     result = None
-    for run, rows in _increments(_lines(spark, folder), cutoff):
+    for run, rows in _increments(lines, cutoff):
         result = merge_counts(spark, table, counting.term_frequencies(rows), ["term", "doc_id"], "tf", run)
     return result
