@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
+from collections import Counter
 
 from textcalc.functions.text import lowercase
-from textcalc.operators import search, vocabulary
+from textcalc.operators import search, spread, vocabulary
+from textcalc.plans import text_jobs
 
 
 def one_change_apart(a: str, b: str) -> bool:
@@ -54,6 +57,30 @@ def test_empty_collections_give_no_rows(spark):
     assert search.search_phrase(queries, lines).count() == 0
 
 
+def test_keywords_come_from_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    rows = [("long", i, f"all w{i} w{i % 7}") for i in range(20_000)] + [(f"d{i % 50}", i, f"all w{i % 90}") for i in range(1000)]
+    rows += [("long", 5, "all w5 w5"), ("d1", None, "all odd"), ("d1", 2, None), ("none", 1, " ")]
+    spark.createDataFrame(rows, "doc_path string, line_no long, line string").coalesce(1).write.parquet(f"{tmp_path}/text_lines.parquet")
+    monkeypatch.setattr(spread, "LINES_PER_TASK", 500)
+    monkeypatch.setattr(vocabulary, "TERMS_PER_TASK", 500)
+    counted = []
+    frequencies = vocabulary.term_frequencies
+    monkeypatch.setattr(vocabulary, "term_frequencies", lambda lines, **names: counted.append(lines) or frequencies(lines, **names))
+    keywords = text_jobs.document_keywords(spark, str(tmp_path))
+
+    assert max(counted[0].rdd.glom().map(len).collect()) < len(rows) / 3
+    tf = Counter((doc, term) for doc, _, line in rows for term in (line or "").split())
+    df = Counter(term for _, term in tf)
+    documents = {doc for doc, _ in tf}
+    plan = keywords._jdf.queryExecution().executedPlan().toString()
+    assert f", {math.ceil(len(tf) / 500)}), REPARTITION_BY_NUM" in plan
+    expected = set()
+    for doc in documents:
+        scored = sorted((-round(n * math.log(len(documents) / df[term]), 6), term, n) for (d, term), n in tf.items() if d == doc)
+        expected |= {(doc, rank, term, n, df[term], -score) for rank, (score, term, n) in enumerate(scored[:10], 1)}
+    assert {tuple(r) for r in keywords.collect()} == expected
+
+
 def test_lower_case_ignores_the_locale_of_the_jvm(spark):
     locale = spark.sparkContext._jvm.java.util.Locale
     before = locale.getDefault()

document_keywords: count and score terms in tasks of bounded size

Symptom: Counting terms per document spilled to disk, because a task held the terms of a whole file or row group, however large.
Evidence: With 5,000,000 lines in 8 files on local[6] (event log, one run each), the counting stage held 990 MB in one task and spilled 328 MB; scoring held 377 MB, as it sorted its rows twice.
Fix: Lines are dealt over tasks in proportion to their number before they are counted. Scoring looks document frequencies up in a hash table that is no larger than the task's own rows, in tasks that grow in number with the terms.
Effect: at 1 GB of input CPU 1657 -> 1289 s, shuffle 6.60 -> 8.10 GB, spill 1.19 -> 0.00 GB, read 0.49 -> 0.50 GB, longest task 53 -> 6 s, peak JVM execution memory of a task 940 -> 470 MB; at 6 GB of input CPU 8493 -> 6803 s, shuffle 45.18 -> 51.87 GB, spill 7.57 -> 0.00 GB, read 2.90 -> 3.00 GB, longest task 66 -> 7 s, peak JVM execution memory of a task 940 -> 470 MB; with hot keys, at 1 GB of input CPU 1344 -> 1176 s, shuffle 5.73 -> 7.18 GB, spill 1.06 -> 0.00 GB, read 0.49 -> 0.50 GB, longest task 41 -> 19 s, peak JVM execution memory of a task 805 -> 470 MB.

@@ -44,6 +44,18 @@ def in_small_tasks(rows: DataFrame, most: int, *keys: str | Column) -> DataFrame
     return rows.repartition(max(1, math.ceil(rows.count() / most)), *keys)
 
 
+#: About so many lines are counted in one task.
+LINES_PER_TASK = 25_000
+
+
+def lines_in_small_tasks(lines: DataFrame) -> DataFrame:
+    """Lines of documents over tasks of bounded size, for counting terms per document.
+
+    Neighbouring lines stay together, as they share terms, but not all of a long document.
+    """
+    return in_small_tasks(lines, LINES_PER_TASK, "doc_path", F.floor(F.col("line_no") / 1000))
+
+
 #: The rows of a frequent key are dealt over this many slots.
 SLOTS = 64
 
@@ -64,7 +76,7 @@ def per_slot(groups: DataFrame) -> DataFrame:
     return groups.withColumn("_slot", F.explode(used)).drop("_slots")
 
 
-def join_group_values(rows: DataFrame, keys: list[str], identity: list[str], *values: Column, where: Column | None = None) -> DataFrame:
+def join_group_values(rows: DataFrame, keys: list[str], identity: list[str], *values: Column, where: Column | None = None, tasks: int | None = None) -> DataFrame:
     """Join to each row the aggregates ``values`` of its group; groups that fail ``where`` go.
 
     Aggregates combine on the map side, and the rows of a group meet them
@@ -72,11 +84,18 @@ def join_group_values(rows: DataFrame, keys: list[str], identity: list[str], *va
     is handled by many tasks. Rows with a null key are not joined. Groups are
     merged, not broadcast: jobs with many such joins would otherwise pile up
     broadcasts on the driver.
+
+    ``tasks``, in proportion to the number of rows, is how many tasks join them
+    at least, which bounds what each holds. They look the groups up in a hash
+    table rather than sort their rows; as groups are copied only where they are
+    used, the table never has more entries than the task has rows.
     """
     dealt = rows.withColumn("_slot", slot_of(*identity))
     groups = dealt.groupBy(*keys).agg(*values, slots_used())
     if where is not None:
         groups = groups.where(where)
+    if tasks:
+        return dealt.repartition(tasks, *keys, "_slot").join(per_slot(groups).hint("shuffle_hash"), [*keys, "_slot"]).drop("_slot")
     return dealt.join(per_slot(groups).hint("merge"), [*keys, "_slot"]).drop("_slot")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from textcalc.operators.counting import document_frequency, term_frequencies
 from textcalc.operators.search import query_terms
 from textcalc.operators.spread import join_group_values
 
+#: About so many terms of documents are scored in one task.
+TERMS_PER_TASK = 1_000_000
+
 
 def document_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     """(doc_path, rank, term, tf, df, score): the terms that characterise each document best.
@@ -18,9 +23,10 @@ def document_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     rounded to 6 decimals; ties go by term.
     """
     tf = term_frequencies(lines, doc_out="doc_path").checkpoint()
-    documents = tf.select("doc_path").distinct().count()
+    documents, terms = tf.groupBy("doc_path").agg(F.count(F.lit(1)).alias("_terms")).agg(F.count(F.lit(1)), F.coalesce(F.sum("_terms"), F.lit(0))).first()
+    tasks = max(1, math.ceil(terms / TERMS_PER_TASK))
     score = F.round(F.col("tf") * F.log(F.lit(documents) / F.col("df")), 6)
-    scored = join_group_values(tf, ["term"], ["doc_path"], F.count(F.lit(1)).alias("df")).withColumn("score", score)
+    scored = join_group_values(tf, ["term"], ["doc_path"], F.count(F.lit(1)).alias("df"), tasks=tasks).withColumn("score", score)
     best = Window.partitionBy("doc_path").orderBy(F.col("score").desc(), F.col("term").asc())
     ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("doc_path", "rank", "term", "tf", "df", "score")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textcalc.operators import counting, dedup
-from textcalc.operators.spread import in_small_tasks
+from textcalc.operators.spread import in_small_tasks, lines_in_small_tasks
 from textcalc.sources import sinks
 from textcalc.sources.stored import BatchLog
 from textcalc.sources.tables import read_table
@@ -29,8 +29,8 @@ from textcalc.sources.workspace import new_job_folder
 #: UTC, as the arrival times are.
 INCREMENT_CUTOFF = dt.datetime(2026, 4, 1)
 COMPACT_EVERY = 8
-#: About so many lines are counted, and so many stored counts merged, in one task.
-LINES_PER_TASK, COUNTS_PER_TASK = 25_000, 250_000
+#: About so many stored counts are merged in one task.
+COUNTS_PER_TASK = 250_000
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,8 +141,7 @@ def incremental_word_count(spark: SparkSession, folder: str, table: str | None =
 def incremental_inverted_index(spark: SparkSession, folder: str, table: str | None = None, cutoff: dt.datetime = INCREMENT_CUTOFF) -> DataFrame:
     """Per-document term counts kept in a stored table and merged run by run."""
     table = table or new_job_folder(spark, "term-counts")
-    # Neighbouring lines stay together, as they share terms, but not all of a long document.
-    lines = in_small_tasks(_lines(spark, folder), LINES_PER_TASK, "doc_path", F.floor(F.col("line_no") / 1000))
+    lines = lines_in_small_tasks(_lines(spark, folder))
     result = None
     for run, rows in _increments(lines, cutoff):
         result = merge_counts(spark, table, counting.term_frequencies(rows), ["term", "doc_id"], "tf", run)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from textcalc.functions.text import lowercase
 from textcalc.operators import counting, dedup, index, ordering, search, sketches, vocabulary
+from textcalc.operators.spread import lines_in_small_tasks
 from textcalc.sources.tables import read_table
 
 TOP_WORDS = 20
@@ -366,7 +367,7 @@ def suggest_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The ten terms of each document that are frequent there and rare elsewhere."""
-    return vocabulary.document_keywords(_lines(spark, folder))
+    return vocabulary.document_keywords(lines_in_small_tasks(_lines(spark, folder)))
 
 
 DOCUMENT_KEYWORDS_SQL = f"""
