@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+from textcalc.operators import spread
 from textcalc.plans import stored_jobs
 from textcalc.sources.stored import BatchLog
 from textcalc.streaming.runner import run_stream
@@ -248,3 +249,21 @@ def test_stored_counts_merge_in_tasks_of_bounded_size(spark, scratch, monkeypatc
         merged = stored_jobs.merge_counts(spark, os.path.join(scratch, "t"), counts, ["term", "doc_id"], "tf", run)
     assert {(r.term, r.tf) for r in merged.collect()} == {(str(i), 2 * i) for i in range(2000)}
     assert merged.rdd.getNumPartitions() == 40
+
+
+def long_documents(spark, scratch):
+    """Writes lines of one long and several short documents to one file; returns the count of each (term, document)."""
+    rows = [(i, "long", i, f"all w{i % 9000}", T0, T0) for i in range(20_000)] + [(i, f"d{i % 7}", i % 50, f"all w{i % 5}", T0, T0) for i in range(700)]
+    rows += [rows[0], (1, None, 1, "all odd odd", T0, T0), (2, "d1", None, "all", T0, T0), (3, "d1", 3, None, T0, T0), (4, "none", 4, " ", T0, T0)]
+    write_table_files(spark, scratch, "text_lines", rows, 1)
+    return Counter((term, r[1]) for r in rows for term in (r[3] or "").split())
+
+
+def test_streamed_lines_are_counted_in_tasks_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(spread, "LINES_PER_TASK", 500)
+    expected = long_documents(spark, scratch)
+    got = stream_jobs.streaming_term_frequencies(spark, scratch, os.path.join(scratch, "work")).collect()
+    assert {(r.term, r.doc_id): r.tf for r in got} == expected and len(got) == len(expected)
+    stored = BatchLog(spark, os.path.join(scratch, "work", "table")).read()
+    sizes = [r["count"] for r in stored.groupBy("_metadata.file_path").count().collect()]
+    assert max(sizes) < sum(sizes) / 3

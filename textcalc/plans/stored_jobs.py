streaming_term_frequencies: count the lines of a batch in tasks of bounded size

Symptom: Counting the terms of a batch spilled to disk, because a task held the terms of a whole file or row group, however large.
Evidence: With 5,000,000 lines in 8 files on local[6] (event log, one run of streaming_inverted_index, which stores the same counts), the counting stage held 973 MB in one task, spilled 330 MB and shuffled 868 MB of counts.
Fix: Lines are dealt over tasks in proportion to their number, and each thousand lines of a document is counted by itself. Readers add up stored counts anyway, so only the lines are shuffled before counting.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1055 -> 880 s, shuffle 4.24 -> 2.70 GB, spill 1.19 -> 0.15 GB, read 2.05 -> 1.90 GB, longest task 44 -> 11 s, peak JVM execution memory of a task 940 -> 906 MB; at 6 GB of input CPU 5229 -> 3891 s, shuffle 26.02 -> 18.63 GB, spill 20.62 -> 0.89 GB, read 12.44 -> 11.37 GB, longest task 65 -> 14 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 1 GB of input CPU 1018 -> 734 s, shuffle 3.74 -> 2.45 GB, spill 1.06 -> 0.00 GB, read 1.88 -> 1.87 GB, longest task 43 -> 16 s, peak JVM execution memory of a task 805 -> 906 MB.

@@ -72,7 +72,7 @@ def read_summed(log: BatchLog, keys: list[str], value: str) -> DataFrame | None:
     rows = log.read()
     if rows is None:
         return None
-    # A key comes once per delta, so there is little to add up before the shuffle.
+    # A key comes about once per delta, so there is little to add up before the shuffle.
     return counting.sum_by_key(in_small_tasks(rows, COUNTS_PER_TASK, *keys), keys, value, value)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from textcalc.functions.numbers import line_max, line_values
 from textcalc.functions.text import lowercase, tokens
-from textcalc.operators import counting, dedup, index, numeric
+from textcalc.operators import counting, dedup, index, numeric, spread
 from textcalc.plans.stored_jobs import COMPACT_EVERY, read_latest_lines, read_summed
 from textcalc.sources.stored import BatchLog
 from textcalc.sources.tables import NO_FILE_AGE_LIMIT, read_table_stream
@@ -150,13 +150,24 @@ def streaming_windowed_word_count(
     return updates.groupBy("window_start", "word").agg(F.max_by("n", "_batch").alias("n"))
 
 
+def _term_counts(batch: DataFrame) -> DataFrame:
+    """(term, doc_id, tf) of a batch, a thousand lines of a document at a time.
+
+    Readers add up what is stored, so the counts of a document's parts need no
+    merging here: only the lines are shuffled, and each task counts few of them.
+    """
+    part = F.struct("doc_path", F.floor(F.col("line_no") / 1000).alias("thousand"))
+    lines = spread.in_small_tasks(batch.select(part.alias("part"), "line"), spread.LINES_PER_TASK, "part")
+    return counting.term_frequencies(lines, doc="part").withColumn("doc_id", F.col("doc_id.doc_path"))
+
+
 def streaming_term_frequencies(
     spark: SparkSession, folder: str, work: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """(term, doc_id, tf): each batch's counts added into a stored table."""
     work = _work(spark, work, "stream-tf")
     stream = _text_stream(spark, folder, max_files_per_trigger)
-    return _counts_job(spark, stream, work, counting.term_frequencies, ["term", "doc_id"], "tf")
+    return _counts_job(spark, stream, work, _term_counts, ["term", "doc_id"], "tf")
 
 
 def streaming_inverted_index(
