@@ -267,3 +267,14 @@ def test_streamed_lines_are_counted_in_tasks_of_bounded_size(spark, scratch, mon
     stored = BatchLog(spark, os.path.join(scratch, "work", "table")).read()
     sizes = [r["count"] for r in stored.groupBy("_metadata.file_path").count().collect()]
     assert max(sizes) < sum(sizes) / 3
+
+
+def test_streamed_postings_are_shuffled_once(spark, scratch):
+    expected = {}
+    for (term, doc), n in long_documents(spark, scratch).items():
+        expected.setdefault(term, {})[doc] = n
+    index = stream_jobs.streaming_inverted_index(spark, scratch)
+    assert index._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    got = {r.term: r.postings for r in index.collect()}
+    # A document without a name adds nothing to the postings string.
+    assert got == {term: "".join(f"{doc}:{docs[doc]};" for doc in sorted(d for d in docs if d)) for term, docs in expected.items()}

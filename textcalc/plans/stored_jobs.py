streaming_inverted_index: shuffle stored counts once, by term

Symptom: The index spilled to disk while it counted the lines of a batch, and it shuffled its counts three times.
Evidence: With 5,000,000 lines in 8 files on local[6] (event log, one run each), it spilled 330 MB and shuffled 3,036 MB. Counts were merged by term and document, then gathered by term in another shuffle of 1,073 MB.
Fix: Counts are merged in the task that gathers the postings of their term, so the second shuffle is gone. The spill itself ended when streaming_term_frequencies, which this index builds on, began to count in tasks of bounded size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1290 -> 1028 s, shuffle 6.30 -> 2.49 GB, spill 1.19 -> 0.13 GB, read 2.05 -> 1.90 GB, longest task 37 -> 8 s, peak JVM execution memory of a task 940 -> 906 MB; at 6 GB of input CPU 7627 -> 5195 s, shuffle 38.64 -> 16.07 GB, spill 21.50 -> 0.73 GB, read 12.44 -> 11.37 GB, longest task 66 -> 13 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 1 GB of input CPU 1264 -> 825 s, shuffle 5.52 -> 2.28 GB, spill 1.06 -> 0.00 GB, read 1.88 -> 1.87 GB, longest task 43 -> 14 s, peak JVM execution memory of a task 805 -> 906 MB.

@@ -68,12 +68,13 @@ def read_latest_lines(log: BatchLog) -> DataFrame | None:
     return None if rows is None else dedup.latest_lines(rows)
 
 
-def read_summed(log: BatchLog, keys: list[str], value: str) -> DataFrame | None:
+def read_summed(log: BatchLog, keys: list[str], value: str, together: list[str] | None = None) -> DataFrame | None:
+    """Totals per key; rows that agree in ``together``, some or all of the keys, come in one task."""
     rows = log.read()
     if rows is None:
         return None
     # A key comes about once per delta, so there is little to add up before the shuffle.
-    return counting.sum_by_key(in_small_tasks(rows, COUNTS_PER_TASK, *keys), keys, value, value)
+    return counting.sum_by_key(in_small_tasks(rows, COUNTS_PER_TASK, *(together or keys)), keys, value, value)
 
 
 def _maybe_compact(log: BatchLog, merged: Callable[[], DataFrame], compact_every: int) -> None:

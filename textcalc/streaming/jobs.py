@@ -47,13 +47,14 @@ def _counts_job(
     keys: list[str],
     value: str,
     stop_after_batches: int | None = None,
+    together: list[str] | None = None,
 ) -> DataFrame:
     log = BatchLog(spark, f"{work}/table")
     run_stream(stream, f"{work}/checkpoint", _delta_sink(log, partial), stop_after_batches)
-    merged = read_summed(log, keys, value)
+    merged = read_summed(log, keys, value, together)
     if merged is not None and len(log.live_commits()) > COMPACT_EVERY:
         log.compact(merged)
-        merged = read_summed(log, keys, value)
+        merged = read_summed(log, keys, value, together)
     return merged
 
 
@@ -162,19 +163,27 @@ def _term_counts(batch: DataFrame) -> DataFrame:
 
 
 def streaming_term_frequencies(
-    spark: SparkSession, folder: str, work: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    work: str | None = None,
+    max_files_per_trigger: int | None = None,
+    together: list[str] | None = None,
 ) -> DataFrame:
-    """(term, doc_id, tf): each batch's counts added into a stored table."""
+    """(term, doc_id, tf): each batch's counts added into a stored table.
+
+    Rows that agree in the columns ``together`` come in one task.
+    """
     work = _work(spark, work, "stream-tf")
     stream = _text_stream(spark, folder, max_files_per_trigger)
-    return _counts_job(spark, stream, work, _term_counts, ["term", "doc_id"], "tf")
+    return _counts_job(spark, stream, work, _term_counts, ["term", "doc_id"], "tf", together=together)
 
 
 def streaming_inverted_index(
     spark: SparkSession, folder: str, work: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """(term, postings) kept current over ``text_lines`` read as a stream."""
-    tf = streaming_term_frequencies(spark, folder, work, max_files_per_trigger)
+    # Counts of a term are added up where its postings are gathered, so they are shuffled once.
+    tf = streaming_term_frequencies(spark, folder, work, max_files_per_trigger, together=["term"])
     return index.format_postings(tf)
 
 
